@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pitwall.functions.casts import FLOAT_TEXT, INT_TEXT, fill_marker, to_float, to_int, to_text
 
@@ -202,8 +202,8 @@ SOURCE_TABLES = (
 )
 
 
-def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Apply a spec: one projection (drops, casts, fills, renames), then distinct.
+def spec_projection(raw: DataFrame, spec: TableSpec) -> list[Column]:
+    """The spec's output columns as expressions over ``raw`` (drops, casts, fills, renames).
 
     Works on the raw CSV (all text) and on the source table (numeric ids)
     alike: each cast looks at the incoming column type.
@@ -215,7 +215,12 @@ def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
         if dtype is None:
             raise ValueError(f"{spec.table}: raw column {field.raw!r} is missing")
         projection.append(_CASTS[field.kind](field.raw, dtype).alias(field.out))
-    out = raw.select(*projection)
+    return projection
+
+
+def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Apply a spec: one projection, then distinct unless the spec keeps repeats."""
+    out = raw.select(*spec_projection(raw, spec))
     return out.distinct() if spec.dedup else out
 
 
