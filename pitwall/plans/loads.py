@@ -112,18 +112,19 @@ def upserted_results(spark: SparkSession, root: str) -> DataFrame | None:
     return None if commit is None else spark.read.parquet(f"{root}/v{commit:08d}")
 
 
-def merge_results(spark: SparkSession, root: str, batch: int, raw: DataFrame, order: Column | None = None) -> DataFrame:
+def merge_results(spark: SparkSession, root: str, batch: int, raw: DataFrame, order: str | None = None) -> DataFrame:
     """Merge one delivered batch into the table by resultId; the latest delivery wins.
 
-    ``batch`` is the batch's place in the delivery sequence and ``order`` the
-    row order inside it (file position by default).  Both are stored with each
+    ``batch`` is the batch's place in the delivery sequence and ``order`` names
+    a column of ``raw`` holding the row order inside it (file position by
+    default).  Both are stored with each
     row, so merging an old batch again changes nothing.  The newest version of
     each id is picked with ``max_by`` in one aggregation, which pre-aggregates
     map-side.  Each merge writes the next version folder and then commits it;
     a stop before the commit leaves the previous version in force.
     """
     delivery = F.struct(
-        F.lit(batch).alias("batch"), (order if order is not None else file_order(raw)).alias("row")
+        F.lit(batch).alias("batch"), (F.col(order) if order is not None else file_order(raw)).alias("row")
     )
     delivered = raw.select(*spec_projection(raw, RESULTS), delivery.alias("_delivery")).where(
         F.col("res_resultId").isNotNull()

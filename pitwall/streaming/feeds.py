@@ -33,8 +33,13 @@ from pitwall.plans.safety import CRASH_STATUSES, is_in
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
-    """A stream over the Parquet files of ``folder`` whose names match ``file_glob``."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
+    """A stream over the Parquet files under ``folder`` (subfolders included) matching ``file_glob``."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+        .parquet(folder)
+    )
 
 
 def _replace_with(path: str):
