@@ -1,4 +1,9 @@
-"""Parse the racing time texts into milliseconds with JVM-side expressions."""
+"""Parse the racing time texts into milliseconds with JVM-side expressions.
+
+Each parser runs one regular expression that both validates the text and
+extracts its trimmed core; the parts are then cut out with plain string
+functions, which costs far less per row than a regex per part.
+"""
 
 from __future__ import annotations
 
@@ -6,32 +11,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lap and qualifying times: minutes ':' two-digit seconds '.' three digits.
-LAP_TIME_TEXT = r"^\s*(\d+):(\d{2})\.(\d{3})\s*$"
+LAP_TIME_TEXT = r"^\s*(\d+:\d{2}\.\d{3})\s*$"
 
-# Short pit-stop durations: seconds '.' three digits.
-SECONDS_TEXT = r"^\s*(\d+)\.(\d{3})\s*$"
+# Pit-stop durations: seconds '.' three digits, or minutes ':' two-digit seconds '.' three digits.
+DURATION_TEXT = r"^\s*((?:\d+:\d{2}|\d+)\.\d{3})\s*$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(c, pattern, group).try_cast("bigint")
+def _to_ms(core: Column, minutes: Column, seconds: Column) -> Column:
+    millis = F.substring_index(core, ".", -1)
+    total = minutes.try_cast("bigint") * 60000 + seconds.try_cast("bigint") * 1000 + millis.try_cast("bigint")
+    return F.when(core != F.lit(""), total)
 
 
 def lap_ms(c: Column | str) -> Column:
     """``m:ss.mmm`` lap-time text as bigint milliseconds; NULL for other text."""
-    c = _col(c)
-    return (
-        _part(c, LAP_TIME_TEXT, 1) * 60000
-        + _part(c, LAP_TIME_TEXT, 2) * 1000
-        + _part(c, LAP_TIME_TEXT, 3)
-    )
+    core = F.regexp_extract(_col(c), LAP_TIME_TEXT, 1)
+    seconds = F.substring_index(F.substring_index(core, ".", 1), ":", -1)
+    return _to_ms(core, F.substring_index(core, ":", 1), seconds)
 
 
 def duration_ms(c: Column | str) -> Column:
     """Pit-stop duration text (``S.mmm`` or ``M:SS.mmm``) as bigint milliseconds."""
-    c = _col(c)
-    short = _part(c, SECONDS_TEXT, 1) * 1000 + _part(c, SECONDS_TEXT, 2)
-    return F.coalesce(short, lap_ms(c))
+    core = F.regexp_extract(_col(c), DURATION_TEXT, 1)
+    has_minutes = F.instr(core, ":") > 0
+    minutes = F.when(has_minutes, F.substring_index(core, ":", 1)).otherwise(F.lit("0"))
+    seconds = F.substring_index(F.substring_index(core, ".", 1), ":", -1)
+    return _to_ms(core, minutes, seconds)

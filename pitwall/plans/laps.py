@@ -24,7 +24,11 @@ CAR = ["raceId", "driverId"]
 
 
 def lap_table(laps: DataFrame) -> DataFrame:
-    """One row per (race, driver, lap): the smallest lap ms and smallest position of its rows."""
+    """One row per (race, driver, lap): the smallest lap ms and smallest position of its rows.
+
+    Minimums do not change when exact repeats are removed, so Spark drops the
+    cleaning step's deduplication here and the laps are shuffled once.
+    """
     return laps.groupBy(
         F.col("lapt_raceId").alias("raceId"), F.col("lapt_driverId").alias("driverId"), F.col("lapt_lap").alias("lap")
     ).agg(F.min(lap_ms("lapt_time")).alias("lap_ms"), F.min("lapt_position").alias("position"))

@@ -6,7 +6,9 @@ driver, status or circuit keeps its row with NULLs there; repeated dimension
 keys repeat the result row.  The season filter of the flagship view then drops
 results whose race is missing or not after the cut-off, which lets Spark turn
 the races join into an inner join and push ``races_year > after_year`` into
-the races scan.
+the races scan.  A semi-join of results to the races of those seasons is
+pushed below the deduplication of results, so only the results of the
+selected seasons are shuffled.
 """
 
 from __future__ import annotations
@@ -51,7 +53,9 @@ def wide_table(
     after_year: int = 2017,
 ) -> DataFrame:
     """Results of seasons after ``after_year`` with their race, driver, status and circuit."""
-    enriched = results_enriched(results, races, drivers, status, circuits)
+    in_seasons = races.where(F.col("races_year") > F.lit(after_year)).select(F.col("races_raceId").alias("_race"))
+    kept = results.join(in_seasons, F.col("res_raceId") == F.col("_race"), "left_semi")
+    enriched = results_enriched(kept, races, drivers, status, circuits)
     return enriched.where(F.col("races_year") > F.lit(after_year))
 
 
