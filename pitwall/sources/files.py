@@ -30,6 +30,8 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
+    # Bounded files keep the multi-line reader parallel: one split per file.
+    "maxRecordsPerFile": "200000",
 }
 
 # An unquoted empty field reads as this marker, which then becomes NULL; a
