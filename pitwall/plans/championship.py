@@ -31,15 +31,15 @@ def _flag(condition) -> F.Column:
     return F.max(F.when(condition, 1).otherwise(0))
 
 
-def driver_season_points(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
-    """Points, wins and rank of every driver in every season."""
+def season_points(results: DataFrame, races: DataFrame, status: DataFrame, entity: str, alias: str) -> DataFrame:
+    """Entries, points, wins and rank per season of each driver or team (``entity`` column)."""
     scored = scored_results(results, races, status)
-    per_race = scored.groupBy("res_driverId", "races_year", "races_raceId").agg(
+    per_race = scored.groupBy(entity, "races_year", "races_raceId").agg(
         F.count(F.lit(1)).alias("entries"),
         F.sum("res_points").alias("points"),
         _flag(F.col("classified") & (F.col("res_positionOrder") == 1)).alias("win"),
     )
-    season = per_race.groupBy(F.col("res_driverId").alias("driverId"), F.col("races_year").alias("season")).agg(
+    season = per_race.groupBy(F.col(entity).alias(alias), F.col("races_year").alias("season")).agg(
         F.sum("entries").alias("entries"),
         F.coalesce(F.sum("points"), F.lit(0.0)).cast("double").alias("points"),
         F.sum("win").cast("bigint").alias("wins"),
@@ -48,11 +48,21 @@ def driver_season_points(results: DataFrame, races: DataFrame, status: DataFrame
     return season.withColumn("season_rank", F.rank().over(rank_window))
 
 
-def season_champions(season_points: DataFrame) -> DataFrame:
+def driver_season_points(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
+    """Points, wins and rank of every driver in every season."""
+    return season_points(results, races, status, "res_driverId", "driverId")
+
+
+def constructor_season_points(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
+    """Points, wins and rank of every team in every season."""
+    return season_points(results, races, status, "res_constructorId", "constructorId")
+
+
+def season_champions(points_table: DataFrame) -> DataFrame:
     """Every driver whose season points equal the season's best; ties list all."""
     best = Window.partitionBy("season")
     return (
-        season_points.withColumn("best", F.max("points").over(best))
+        points_table.withColumn("best", F.max("points").over(best))
         .where(F.col("points") == F.col("best"))
         .select("season", "driverId", "points")
     )
@@ -179,6 +189,11 @@ def driver_season_points_from_source(spark: SparkSession, source_dir: str) -> Da
     return driver_season_points(*_rrs(spark, source_dir))
 
 
+def constructor_season_points_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season points, wins and rank per team."""
+    return constructor_season_points(*_rrs(spark, source_dir))
+
+
 def season_champions_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Champion(s) of every season."""
     return season_champions(driver_season_points(*_rrs(spark, source_dir)))
@@ -214,13 +229,18 @@ _SCORED = (
     f"LEFT JOIN {cleaned_sql('status')} s ON s.statusId = r.res_statusId WHERE ra.races_year IS NOT NULL)"
 )
 
-DRIVER_SEASON_POINTS_SQL = (
-    "SELECT res_driverId AS driverId, races_year AS season, count(*) AS entries, "
-    "CAST(coalesce(sum(res_points), 0) AS DOUBLE) AS points, "
-    "count(DISTINCT races_raceId) FILTER (WHERE cls AND res_positionOrder = 1) AS wins, "
-    "CAST(rank() OVER (PARTITION BY races_year ORDER BY coalesce(sum(res_points), 0) DESC) AS INTEGER) "
-    f"AS season_rank FROM {_SCORED} j GROUP BY res_driverId, races_year"
-)
+def _season_points_sql(entity: str, alias: str) -> str:
+    return (
+        f"SELECT {entity} AS {alias}, races_year AS season, count(*) AS entries, "
+        "CAST(coalesce(sum(res_points), 0) AS DOUBLE) AS points, "
+        "count(DISTINCT races_raceId) FILTER (WHERE cls AND res_positionOrder = 1) AS wins, "
+        "CAST(rank() OVER (PARTITION BY races_year ORDER BY coalesce(sum(res_points), 0) DESC) AS INTEGER) "
+        f"AS season_rank FROM {_SCORED} j GROUP BY {entity}, races_year"
+    )
+
+
+DRIVER_SEASON_POINTS_SQL = _season_points_sql("res_driverId", "driverId")
+CONSTRUCTOR_SEASON_POINTS_SQL = _season_points_sql("res_constructorId", "constructorId")
 
 SEASON_CHAMPIONS_SQL = (
     f"SELECT season, driverId, points FROM ({DRIVER_SEASON_POINTS_SQL}) p "

@@ -171,8 +171,12 @@ def raw_to_trusted_from_source(spark: SparkSession, source_dir: str) -> DataFram
 def trusted_to_refined_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the five wide-table sources into a trusted zone, then publish the wide table."""
     lake = new_run_folder(spark, "lake")
-    for name in WIDE_SOURCES:
-        parquet_sink(clean_table(FolderDatabase(source_dir).read(spark, name), SPECS[name]), trusted_path(lake, name))
+    source = FolderDatabase(source_dir)
+
+    def load(name: str) -> int:
+        return parquet_sink(clean_table(source.read(spark, name), SPECS[name]), trusted_path(lake, name))
+
+    _parallel(load, list(WIDE_SOURCES), 5)
     return trusted_to_refined(spark, lake, ParquetTable(f"{lake}/warehouse/wide_table"))
 
 

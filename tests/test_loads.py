@@ -82,3 +82,16 @@ def test_season_partitions_replace_only_rewritten_seasons(spark):
     assert after.where(F.col("season").isNull()).count() == df.where(F.col("season").isNull()).count()
     one = loads.read_season_partitioned(spark, path, season)
     assert "PartitionFilters: [isnotnull(season" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_upsert_of_whole_table_matches_last_row_per_id(spark):
+    from pitwall.operators.specs import spec_projection
+
+    raw = read_source(spark, data_dir("odd"), "results")
+    rows = raw.select(*spec_projection(raw, RESULTS), F.col("_metadata.row_index").alias("_i")).collect()
+    last = {}
+    for r in sorted(rows, key=lambda r: r["_i"]):
+        if r["res_resultId"] is not None:
+            last[r["res_resultId"]] = tuple(r)[:-1]
+    got = loads.merge_results(spark, _root(), 1, raw)
+    assert _rows(got) == Counter(last.values())

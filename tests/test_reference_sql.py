@@ -23,6 +23,8 @@ CASES = {
     "standings_reconciliation": (
         championship.standings_reconciliation_from_source, championship.STANDINGS_RECONCILIATION_SQL),
     "season_champions": (championship.season_champions_from_source, championship.SEASON_CHAMPIONS_SQL),
+    "constructor_season_points": (
+        championship.constructor_season_points_from_source, championship.CONSTRUCTOR_SEASON_POINTS_SQL),
     "driver_career_summary": (drivers.driver_career_summary_from_source, drivers.DRIVER_CAREER_SUMMARY_SQL),
     "qualifying_best_times": (drivers.qualifying_best_times_from_source, drivers.QUALIFYING_BEST_TIMES_SQL),
     "entries_without_result": (drivers.entries_without_result_from_source, drivers.ENTRIES_WITHOUT_RESULT_SQL),
