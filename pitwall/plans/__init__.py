@@ -1,0 +1 @@
+"""Whole jobs and analyses built from the operators."""
