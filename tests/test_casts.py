@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.casts import FLOAT_TEXT, INT_TEXT, fill_marker, to_float, to_int
 from pitwall.functions.timing import duration_ms, lap_ms
 
-# (text, int, float, filled)
+# Made-up texts for the test, damaged on purpose: (text, int, float, filled).
 CASES = [
     ("7", 7, 7.0, "7"),
     (" 7 ", 7, 7.0, " 7 "),

@@ -21,6 +21,7 @@ def _t(ms: int) -> str:
 
 @pytest.fixture(scope="module")
 def lap_rows():
+    # Made-up laps for the test: one slow lap, one untimed lap and one repeat.
     a = [90000, 91000, 90500, 90800, 150000, 90700, 90600]
     b = [92000, 92500, None, 91000]
     rows = [(1, 1, i + 1, 1 if i % 2 == 0 else 2, _t(ms)) for i, ms in enumerate(a)]

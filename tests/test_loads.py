@@ -51,6 +51,7 @@ def test_upsert_keeps_last_delivered_version(spark):
                   "points": points, "statusId": status}
         return tuple(values.get(c) for c in cols) + (seq,)
 
+    # Made-up deliveries for the test: a later correction of result 1 and a row without an id.
     first = spark.createDataFrame([row("1", "10", "1", 0), row("2", "8", "1", 1), row("1", "10", "1", 2)],
                                   schema + ", seq int")
     correction = spark.createDataFrame([row("1", "0", "2", 0), row(None, "5", "1", 1)], schema + ", seq int")

@@ -31,6 +31,7 @@ def _raw(spark, columns, rows):
 
 def test_quarantine_lists_every_reason(spark):
     cols = SPECS["results"].raw_columns
+    # Made-up raw results for the test, with orphan ids and damaged numbers.
     rows = [
         {"resultId": "1", "raceId": "1", "driverId": "1", "statusId": "1", "grid": "3", "points": "\\N"},
         {"resultId": "2", "raceId": "9", "driverId": "1", "statusId": "1", "grid": "n/a"},

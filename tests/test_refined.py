@@ -15,7 +15,7 @@ def _raw(spark, table, rows):
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    # Races as (id, year, circuit): 2017 is cut off, 99 has no circuit, 4 has no year.
+    # Made-up tables for the test.  Races as (id, year, circuit): 2017 is cut off, 99 has no circuit, 4 has no year.
     races = [("1", "2017", "10"), ("2", "2018", "10"), ("3", "2019", "99"), ("4", None, "10")]
     races = _raw(spark, "races", [{"raceId": r, "year": y, "circuitId": c, "name": "GP", "date": "2020-01-01"}
                                   for r, y, c in races])

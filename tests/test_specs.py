@@ -59,6 +59,7 @@ def test_source_and_text_copy_clean_alike(spark, table):
 
 
 def test_distinct_runs_after_drop_and_cast(spark):
+    # Made-up circuit rows for the test.
     rows = [
         {"circuitId": "1", "name": "A", "location": "L", "country": "C", "url": "u1"},
         {"circuitId": " 1 ", "name": "A", "location": "L", "country": "C", "url": "u2"},
@@ -76,6 +77,7 @@ def test_drivers_and_status_keep_repeats(spark):
 
 
 def test_results_fill_and_sprint_quirks(spark):
+    # A made-up result row with damaged numbers, for the test.
     result = {
         "resultId": "10", "raceId": "5", "driverId": "1", "constructorId": "2", "grid": " 7 ", "positionOrder": "7.0",
         "points": "2.5", "laps": "n/a", "time": "\\N", "milliseconds": "\\N", "fastestLap": None, "rank": "3",

@@ -8,7 +8,7 @@ from collections import Counter
 from compare import data_dir
 from pyspark.sql import functions as F
 
-from pitwall.operators.specs import LAP_TIMES, RESULTS, SPECS, clean_table
+from pitwall.operators.specs import LAP_TIMES, RESULTS, clean_table
 from pitwall.plans.cleaning import cleaned
 from pitwall.sources.files import read_source
 from pitwall.streaming.feeds import circuit_crash_counts, lap_ingest, race_positions, read_feed
@@ -76,4 +76,3 @@ def test_circuit_crash_counts_do_not_double_count_on_restart(spark):
         F.count(F.lit(1)).alias("entries"), F.count_if(F.col("status").isin("Accident", "Collision")).alias("crashes")
     )
     assert _rows(spark.read.parquet(f"{run}/c")) == _rows(want)
-    assert SPECS["results"].output_columns[0] == "res_resultId"

@@ -12,6 +12,7 @@ from pitwall.plans import zones
 from pitwall.sources.files import csv_scan, csv_sink, read_source
 from pitwall.sources.jdbc import FolderDatabase, ParquetTable, jdbc_sink
 
+# Made-up values for the test, chosen to break naive CSV handling.
 TRICKY = [
     (1, "\\N"), (2, "  lead"), (3, "trail  "), (4, "a,b"), (5, 'q"uote'), (6, "line\nbreak"), (7, "ünï"),
     (8, ""), (9, None), (10, "back\\"), (11, '\\"x'), (12, "cr\r\nlf"), (13, '"'), (14, "  "),
