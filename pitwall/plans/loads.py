@@ -7,9 +7,10 @@ All three keep every write restartable:
   already present in other batches, and records finished batches in a ledger.
   Rerunning a batch after a stop rewrites only its own partition with the same
   rows, so nothing is lost or doubled.
-* ``merge_results`` keeps the last delivered version of every resultId.  Each
-  merge writes a new table version and then commits it to a ledger; the table
-  is the newest committed version, so a merge never overwrites its own input.
+* ``merge_results`` keeps the last delivered version of every resultId.  The
+  table is bucketed by resultId; a merge rewrites only the buckets its batch
+  touches, as a new version committed to a manifest afterwards, so a merge
+  never overwrites its own input and a stop leaves the old versions in force.
 * ``write_season_partitioned`` writes results partitioned by season and
   replaces only the seasons it is given.
 """
@@ -99,29 +100,54 @@ def file_order(df: DataFrame) -> Column:
     return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
 
 
-def _latest_commit(spark: SparkSession, root: str) -> int | None:
-    ledger = _read_or_none(spark, f"{root}/_commits")
+UPSERT_BUCKETS = 64
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("res_resultId")), F.lit(buckets)).cast("int")
+
+
+def _manifest(spark: SparkSession, root: str) -> dict[int, int]:
+    """Latest committed version of every bucket: {bucket: commit}."""
+    ledger = _read_or_none(spark, f"{root}/_manifest")
     if ledger is None:
-        return None
-    return ledger.agg(F.max("commit").alias("c")).first()["c"]
+        return {}
+    latest = ledger.groupBy("bucket").agg(F.max("commit").alias("commit")).collect()
+    return {r["bucket"]: r["commit"] for r in latest}
 
 
-def upserted_results(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of the upserted table, with its delivery column."""
-    commit = _latest_commit(spark, root)
-    return None if commit is None else spark.read.parquet(f"{root}/v{commit:08d}")
+def _bucket_paths(root: str, manifest: dict[int, int], buckets=None) -> list[str]:
+    chosen = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
+    return [f"{root}/v{c:08d}/bucket={b}" for b, c in sorted(chosen.items())]
 
 
-def merge_results(spark: SparkSession, root: str, batch: int, raw: DataFrame, order: str | None = None) -> DataFrame:
+def upserted_results(spark: SparkSession, root: str) -> DataFrame | None:
+    """The upserted table: every bucket at its latest committed version, with the delivery column."""
+    paths = _bucket_paths(root, _manifest(spark, root))
+    return spark.read.parquet(*paths) if paths else None
+
+
+def merge_results(
+    spark: SparkSession,
+    root: str,
+    batch: int,
+    raw: DataFrame,
+    order: str | None = None,
+    buckets: int = UPSERT_BUCKETS,
+) -> DataFrame:
     """Merge one delivered batch into the table by resultId; the latest delivery wins.
 
     ``batch`` is the batch's place in the delivery sequence and ``order`` names
     a column of ``raw`` holding the row order inside it (file position by
-    default).  Both are stored with each
-    row, so merging an old batch again changes nothing.  The newest version of
-    each id is picked with ``max_by`` in one aggregation, which pre-aggregates
-    map-side.  Each merge writes the next version folder and then commits it;
-    a stop before the commit leaves the previous version in force.
+    default).  Both are stored with each row, so merging an old batch again
+    changes nothing.
+
+    The table is split into ``buckets`` by a hash of resultId.  A merge reads
+    and rewrites only the buckets its batch touches: it writes them as the
+    next version, then commits (bucket, version) rows to a small manifest, so
+    a stop before the commit leaves the previous versions in force and a merge
+    never overwrites what it reads.  The newest row of each id is picked with
+    ``max_by`` in one aggregation, which pre-aggregates map-side.
     """
     delivery = F.struct(
         F.lit(batch).alias("batch"), (F.col(order) if order is not None else file_order(raw)).alias("row")
@@ -129,17 +155,21 @@ def merge_results(spark: SparkSession, root: str, batch: int, raw: DataFrame, or
     delivered = raw.select(*spec_projection(raw, RESULTS), delivery.alias("_delivery")).where(
         F.col("res_resultId").isNotNull()
     )
-    commit = _latest_commit(spark, root)
-    both = delivered if commit is None else spark.read.parquet(f"{root}/v{commit:08d}").unionByName(delivered)
+    touched = [r[0] for r in delivered.select(_bucket(buckets)).distinct().collect()]
+    manifest = _manifest(spark, root)
+    paths = _bucket_paths(root, manifest, touched)
+    both = delivered if not paths else spark.read.parquet(*paths).unionByName(delivered)
     others = [c for c in RESULT_COLUMNS if c != "res_resultId"]
-    latest = both.groupBy("res_resultId").agg(
-        F.max_by(F.struct(*others, "_delivery"), "_delivery").alias("v")
-    )
+    latest = both.groupBy("res_resultId").agg(F.max_by(F.struct(*others, "_delivery"), "_delivery").alias("v"))
     merged = latest.select("res_resultId", "v.*").select(*RESULT_COLUMNS, "_delivery")
-    nxt = 0 if commit is None else commit + 1
-    merged.write.mode("overwrite").parquet(f"{root}/v{nxt:08d}")
-    spark.createDataFrame([(nxt,)], "commit int").write.mode("append").parquet(f"{root}/_commits")
-    return spark.read.parquet(f"{root}/v{nxt:08d}").select(*RESULT_COLUMNS)
+    nxt = max(manifest.values(), default=-1) + 1
+    merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{root}/v{nxt:08d}"
+    )
+    spark.createDataFrame([(b, nxt) for b in touched], "bucket int, commit int").write.mode("append").parquet(
+        f"{root}/_manifest"
+    )
+    return upserted_results(spark, root).select(*RESULT_COLUMNS)
 
 
 def results_corrections_upsert_from_source(spark: SparkSession, source_dir: str) -> DataFrame:

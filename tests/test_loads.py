@@ -96,3 +96,20 @@ def test_upsert_of_whole_table_matches_last_row_per_id(spark):
             last[r["res_resultId"]] = tuple(r)[:-1]
     got = loads.merge_results(spark, _root(), 1, raw)
     assert _rows(got) == Counter(last.values())
+
+
+def test_small_correction_rewrites_only_its_bucket(spark):
+    raw = read_source(spark, data_dir("sf0.001"), "results")
+    root = _root()
+    before = _rows(loads.merge_results(spark, root, 1, raw))
+    first = loads._manifest(spark, root)
+    one = raw.limit(1).withColumn("points", F.lit("99"))
+    after = loads.merge_results(spark, root, 2, one)
+    second = loads._manifest(spark, root)
+    changed = {b for b in second if second[b] != first.get(b)}
+    assert len(changed) == 1
+    rid = one.select("resultId").first()[0]
+    assert {r.res_points for r in after.where(F.col("res_resultId") == rid).collect()} == {99.0}
+    assert sum(after.where(F.col("res_resultId") != rid).groupBy().count().first()) == sum(
+        n for row, n in before.items() if row[0] != rid
+    )
