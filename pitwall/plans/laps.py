@@ -120,12 +120,14 @@ def cumulative_times(laps: DataFrame) -> DataFrame:
 
 
 def gap_to_leader(laps: DataFrame) -> DataFrame:
-    """Running race time and gap to the leader for every car after every lap."""
+    """Running race time and gap to the leader for every car after every lap.
+
+    The leader's time is a window minimum over the cars of one race lap, a
+    group bounded by the field size, so no aggregate-and-join-back is needed.
+    """
     cum = cumulative_times(laps).where(F.col("cum_ms").isNotNull())
-    leader = cum.groupBy("raceId", "lap").agg(F.min("cum_ms").alias("lead_ms"))
-    return cum.join(leader, ["raceId", "lap"], "inner").select(
-        *CAR, "lap", "cum_ms", (F.col("cum_ms") - F.col("lead_ms")).alias("gap_ms")
-    )
+    lead = F.min("cum_ms").over(Window.partitionBy("raceId", "lap"))
+    return cum.select(*CAR, "lap", "cum_ms", (F.col("cum_ms") - lead).alias("gap_ms"))
 
 
 def race_time_check(results: DataFrame, laps: DataFrame) -> DataFrame:
@@ -197,7 +199,8 @@ def approx_lap_time_quantiles(laps: DataFrame, races: DataFrame, accuracy: int =
 
     ``percentile_approx`` keeps a bounded summary per task and merges them, so
     a circuit holding a large share of all laps costs no more memory than any
-    other; rank error is at most ``laps / accuracy``.
+    other; rank error is at most ``laps / accuracy``.  Both quantiles come
+    from one sketch.
     """
     timed = laps.select("lapt_raceId", lap_ms("lapt_time").alias("ms")).where(F.col("ms").isNotNull())
     joined = timed.join(
@@ -205,11 +208,11 @@ def approx_lap_time_quantiles(laps: DataFrame, races: DataFrame, accuracy: int =
         F.col("lapt_raceId") == F.col("races_raceId"),
         "inner",
     )
-    return joined.groupBy(F.col("races_circuitId").alias("circuitId")).agg(
+    sketch = joined.groupBy(F.col("races_circuitId").alias("circuitId")).agg(
         F.count(F.lit(1)).alias("laps"),
-        F.percentile_approx("ms", 0.5, accuracy).alias("p50_ms"),
-        F.percentile_approx("ms", 0.9, accuracy).alias("p90_ms"),
+        F.percentile_approx("ms", F.array(F.lit(0.5), F.lit(0.9)), accuracy).alias("q"),
     )
+    return sketch.select("circuitId", "laps", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"))
 
 
 # Registered entry points over a source folder.

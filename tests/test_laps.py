@@ -95,3 +95,36 @@ def test_fastest_stops_keep_ten_per_season(spark):
     durations = [x[1] for x in sorted(by_season[2020])]
     assert durations == sorted(durations)
     assert len(by_season[2021]) == 5
+
+
+def test_approx_quantiles_rank_error_within_one_percent(spark):
+    from collections import defaultdict
+
+    from compare import data_dir
+    from pyspark.sql import functions as F
+
+    from pitwall.functions.timing import lap_ms
+    from pitwall.plans.cleaning import cleaned
+
+    src = data_dir("sf0.01")
+    lap_rows, races = cleaned(spark, src, "lap_times"), cleaned(spark, src, "races")
+    got = {r.circuitId: r for r in laps.approx_lap_time_quantiles(lap_rows, races).collect()}
+    joined = (
+        lap_rows.select("lapt_raceId", lap_ms("lapt_time").alias("ms"))
+        .where("ms IS NOT NULL")
+        .join(races.where("races_circuitId IS NOT NULL"), F.col("lapt_raceId") == F.col("races_raceId"))
+        .select("races_circuitId", "ms")
+        .collect()
+    )
+    values = defaultdict(list)
+    for circuit, ms in joined:
+        values[circuit].append(ms)
+    assert set(got) == set(values)
+    for circuit, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[circuit].laps == n
+        for q, v in ((0.5, got[circuit].p50_ms), (0.9, got[circuit].p90_ms)):
+            below = sum(1 for x in vs if x < v)
+            upto = sum(1 for x in vs if x <= v)
+            assert below <= q * n + 0.01 * n and upto >= q * n - 0.01 * n
