@@ -12,7 +12,7 @@ source column and how the value is treated:
 name, so a source whose columns arrive in another order still cleans right,
 and a missing column fails the job instead of shifting names.  After the one
 projection, rows equal in every output column collapse to one unless the spec
-keeps repeats (drivers and status keep them, as the original job did).
+keeps repeats: the trusted drivers and status tables keep every raw row.
 """
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ SPRINT_RESULTS = TableSpec(
             "resultId raceId driverId:int constructorId:int grid:int position:int points:float "
             "laps:int time milliseconds:int fastestLap:int fastestLapTime statusId:int",
         ),
-        # Appended from raceId as the original job did; not a key.
+        # Part of the trusted sprint schema: raceId under the int cast; not a key.
         Field("resultsId", "raceId", "int"),
     ),
     drops=("number", "positionText", "positionOrder"),
