@@ -3,10 +3,11 @@
 All three keep every write restartable:
 
 * ``incremental_results_load`` appends each delivered batch into its own
-  ``batch=<id>`` partition with dynamic partition overwrite, leaving out rows
-  already present in other batches, and records finished batches in a ledger.
-  Rerunning a batch after a stop rewrites only its own partition with the same
-  rows, so nothing is lost or doubled.
+  ``batch=<id>`` partitions (under hash buckets of resultId) with dynamic
+  partition overwrite, leaving out rows already present in other batches of
+  the same buckets, and records finished batches in a ledger.  Rerunning a
+  batch after a stop rewrites only its own partitions with the same rows, so
+  nothing is lost or doubled.
 * ``merge_results`` keeps the last delivered version of every resultId.  The
   table is bucketed by resultId; a merge rewrites only the buckets its batch
   touches, as a new version committed to a manifest afterwards, so a merge
@@ -22,6 +23,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from pitwall.operators.specs import RESULTS, clean_table, spec_projection
 from pitwall.plans.cleaning import CLEAN_RESULTS_SQL, cleaned, cleaned_sql
@@ -38,6 +40,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _bucket(buckets: int) -> Column:
+    """A stable hash bucket of resultId (NULL ids share one bucket)."""
+    return F.pmod(F.xxhash64(F.col("res_resultId")), F.lit(buckets)).cast("int")
+
+
 # -- incremental batch appends ----------------------------------------------
 
 def finished_batches(spark: SparkSession, root: str) -> set[str]:
@@ -47,20 +54,43 @@ def finished_batches(spark: SparkSession, root: str) -> set[str]:
     return {r["batch"] for r in ledger.select("batch").distinct().collect()}
 
 
-def append_batch(spark: SparkSession, root: str, batch_id: str, raw: DataFrame) -> None:
-    """Clean one delivered batch and append the rows the table does not hold yet."""
-    table = f"{root}/results_df"
-    rows = clean_table(raw, RESULTS)
-    current = _read_or_none(spark, table)
-    if current is not None:
-        others = current.where(F.col("batch") != F.lit(batch_id)).select(*RESULT_COLUMNS)
-        rows = rows.subtract(others)
+LOAD_BUCKETS = 64
+
+
+def _table_schema(spark: SparkSession):
+    empty_raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RESULTS.raw_columns))
+    data = clean_table(empty_raw, RESULTS).schema
+    return data.add("bucket", IntegerType()).add("batch", StringType())
+
+
+def _read_table(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_table_schema(spark)).parquet(f"{root}/results_df")
+    except AnalysisException:
+        return None
+
+
+def append_batch(spark: SparkSession, root: str, batch_id: str, raw: DataFrame, buckets: int = LOAD_BUCKETS) -> None:
+    """Clean one delivered batch and append the rows the table does not hold yet.
+
+    The table is partitioned by (bucket of resultId, batch).  Equal rows share
+    a resultId and so a bucket, so the batch is compared only with the buckets
+    it touches, read by partition pruning, not with the whole table.  The
+    batch's own partitions are replaced (dynamic partition overwrite), so a
+    rerun after a stop rewrites the same rows.
+    """
+    rows = clean_table(raw, RESULTS).withColumn("bucket", _bucket(buckets))
+    touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+    current = _read_table(spark, root)
+    if current is not None and touched:
+        others = current.where(F.col("bucket").isin(touched) & (F.col("batch") != F.lit(batch_id)))
+        rows = rows.subtract(others.drop("batch"))
     (
         rows.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(table)
+        .partitionBy("bucket", "batch")
+        .parquet(f"{root}/results_df")
     )
     spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite").parquet(
         f"{root}/_ledger/batch_id={batch_id}"
@@ -79,8 +109,8 @@ def incremental_results_load(spark: SparkSession, root: str, batches: Iterable[t
 
 
 def trusted_results(spark: SparkSession, root: str) -> DataFrame:
-    """The appended trusted results, without the batch partition column."""
-    current = _read_or_none(spark, f"{root}/results_df")
+    """The appended trusted results, without the partition columns."""
+    current = _read_table(spark, root)
     if current is None:
         empty_raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RESULTS.raw_columns))
         return clean_table(empty_raw, RESULTS)
@@ -103,10 +133,6 @@ def file_order(df: DataFrame) -> Column:
 UPSERT_BUCKETS = 64
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("res_resultId")), F.lit(buckets)).cast("int")
-
-
 def _manifest(spark: SparkSession, root: str) -> dict[int, int]:
     """Latest committed version of every bucket: {bucket: commit}."""
     ledger = _read_or_none(spark, f"{root}/_manifest")
