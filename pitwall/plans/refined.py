@@ -91,3 +91,8 @@ def _enriched_sql() -> str:
 # Reference SQL (DuckDB dialect) over the source tables.
 RESULTS_ENRICHED_SQL = _enriched_sql()
 WIDE_TABLE_SQL = f"SELECT * FROM ({RESULTS_ENRICHED_SQL}) e WHERE races_year > 2017"
+WIDE_TABLE_PREVIEW_SQL = (
+    f"SELECT * FROM ({WIDE_TABLE_SQL}) w ORDER BY "
+    + ", ".join(f"{i} ASC NULLS FIRST" for i in range(1, 33))
+    + " LIMIT 20"
+)

@@ -11,6 +11,7 @@ from pitwall.streaming import jobs as streams
 CASES = {
     "wide_table": (refined.wide_table_from_source, refined.WIDE_TABLE_SQL),
     "results_enriched": (refined.results_enriched_from_source, refined.RESULTS_ENRICHED_SQL),
+    "wide_table_preview": (refined.wide_table_preview, refined.WIDE_TABLE_PREVIEW_SQL),
     "driver_collision_risk": (safety.driver_collision_risk_from_source, safety.DRIVER_COLLISION_RISK_SQL),
     "driver_car_problems": (safety.driver_car_problems_from_source, safety.DRIVER_CAR_PROBLEMS_SQL),
     "circuit_accident_risk": (safety.circuit_accident_risk_from_source, safety.CIRCUIT_ACCIDENT_RISK_SQL),
