@@ -44,8 +44,24 @@ def season_points(results: DataFrame, races: DataFrame, status: DataFrame, entit
         F.coalesce(F.sum("points"), F.lit(0.0)).cast("double").alias("points"),
         F.sum("win").cast("bigint").alias("wins"),
     )
-    rank_window = Window.partitionBy("season").orderBy(F.col("points").desc())
-    return season.withColumn("season_rank", F.rank().over(rank_window))
+    return season.join(season_ranks(season), ["season", "points"], "inner").select(
+        alias, "season", "entries", "points", "wins", "season_rank"
+    )
+
+
+def season_ranks(season: DataFrame) -> DataFrame:
+    """Rank of every distinct points total in its season: 1 + entities with more points.
+
+    Computed on a histogram of point totals per season (a size set by the
+    points system, not by the number of drivers), so no task ever sorts a
+    whole season of drivers; the ranks join back on (season, points).
+    """
+    histogram = season.groupBy("season", "points").agg(F.count(F.lit(1)).alias("n"))
+    higher = Window.partitionBy("season").orderBy(F.col("points").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    rank = (F.lit(1) + F.coalesce(F.sum("n").over(higher), F.lit(0))).cast("int")
+    return histogram.select("season", "points", rank.alias("season_rank"))
 
 
 def driver_season_points(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
@@ -59,13 +75,13 @@ def constructor_season_points(results: DataFrame, races: DataFrame, status: Data
 
 
 def season_champions(points_table: DataFrame) -> DataFrame:
-    """Every driver whose season points equal the season's best; ties list all."""
-    best = Window.partitionBy("season")
-    return (
-        points_table.withColumn("best", F.max("points").over(best))
-        .where(F.col("points") == F.col("best"))
-        .select("season", "driverId", "points")
-    )
+    """Every driver whose season points equal the season's best; ties list all.
+
+    The best total per season is an aggregate, joined back on (season,
+    points), so only the champions' rows meet it.
+    """
+    best = points_table.groupBy("season").agg(F.max("points").alias("points"))
+    return points_table.join(best, ["season", "points"], "inner").select("season", "driverId", "points")
 
 
 def race_winners(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
