@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def manifest_ingest(
     for name in names:
         try:
             sources[name] = database.read(spark, name)
-        except AnalysisException as err:
+        except (AnalysisException, Py4JJavaError) as err:
             raise ValueError(f"listed table {name!r} has no source table") from err
 
     def copy(name: str) -> tuple[str, int]:
