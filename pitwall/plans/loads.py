@@ -57,10 +57,14 @@ def finished_batches(spark: SparkSession, root: str) -> set[str]:
 LOAD_BUCKETS = 64
 
 
-def _table_schema(spark: SparkSession):
+def _empty_results(spark: SparkSession) -> DataFrame:
+    """An empty trusted results table with its exact schema."""
     empty_raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RESULTS.raw_columns))
-    data = clean_table(empty_raw, RESULTS).schema
-    return data.add("bucket", IntegerType()).add("batch", StringType())
+    return clean_table(empty_raw, RESULTS)
+
+
+def _table_schema(spark: SparkSession):
+    return _empty_results(spark).schema.add("bucket", IntegerType()).add("batch", StringType())
 
 
 def _read_table(spark: SparkSession, root: str) -> DataFrame | None:
@@ -112,8 +116,7 @@ def trusted_results(spark: SparkSession, root: str) -> DataFrame:
     """The appended trusted results, without the partition columns."""
     current = _read_table(spark, root)
     if current is None:
-        empty_raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RESULTS.raw_columns))
-        return clean_table(empty_raw, RESULTS)
+        return _empty_results(spark)
     return current.select(*RESULT_COLUMNS)
 
 
