@@ -344,3 +344,27 @@ def _duplicate_sql() -> str:
 
 
 DUPLICATE_KEY_REPORT_SQL = _duplicate_sql()
+
+
+def _schema_validation_sql() -> str:
+    expected = ", ".join(
+        f"('{t}', [{', '.join(repr(c) for c in expected_raw_columns(t))}]::VARCHAR[])" for t in SOURCE_TABLES
+    )
+    names = ", ".join(f"'{t}'" for t in SOURCE_TABLES)
+    norm = "lower(trim({}))"
+    return (
+        f"WITH expected(table_name, cols) AS (VALUES {expected}), "
+        "present AS (SELECT table_name, list(column_name) AS cols FROM information_schema.columns "
+        f"WHERE table_name IN ({names}) GROUP BY table_name), "
+        "j AS (SELECT e.table_name, e.cols AS want, coalesce(p.cols, []::VARCHAR[]) AS have "
+        "FROM expected e LEFT JOIN present p ON p.table_name = e.table_name), "
+        "r AS (SELECT table_name, "
+        f"list_sort(list_filter(want, lambda x: NOT list_contains(list_transform(have, lambda y: {norm.format('y')}), "
+        f"{norm.format('x')}))) AS missing, "
+        f"list_sort(list_filter(have, lambda y: NOT list_contains(list_transform(want, lambda x: {norm.format('x')}), "
+        f"{norm.format('y')}))) AS extra FROM j) "
+        "SELECT table_name, missing, extra, len(missing) = 0 AS ok FROM r"
+    )
+
+
+RAW_SCHEMA_VALIDATION_SQL = _schema_validation_sql()

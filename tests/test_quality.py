@@ -68,3 +68,17 @@ def test_duplicate_key_report_counts(spark):
         trusted[t] = df.select(*[df["statusId"].alias(k) for k in key])
     row = [r for r in quality.duplicate_key_report(trusted).collect() if r.table_name == "status"][0]
     assert (row.rows, row.keys, row.duplicated_keys, row.extra_rows) == (5, 3, 2, 2)
+
+
+def test_schema_validation_matches_reference_sql(spark):
+    from compare import assert_same_rows, duck_views
+
+    src = data_dir("odd")
+    con = duck_views(src)
+    con.execute(
+        f"CREATE OR REPLACE VIEW circuits AS SELECT * EXCLUDE (lat), url AS extra1 FROM read_parquet('{src}/circuits.parquet')"
+    )
+    want = con.execute(quality.RAW_SCHEMA_VALIDATION_SQL).fetchall()
+    tables = {t: read_source(spark, src, t) for t in SOURCE_TABLES}
+    tables["circuits"] = tables["circuits"].drop("lat").withColumn("extra1", tables["circuits"]["url"])
+    assert_same_rows(quality.raw_schema_validation(spark, tables), want)
