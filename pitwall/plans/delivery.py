@@ -6,10 +6,9 @@ belongs to a race with a later date.  Delivery order is the file path and the
 row's position in the file.
 
 The prefix maximum over delivery order is computed as a parallel scan: rows
-are range-partitioned by position, each partition keeps a running maximum of
-its own rows, and the maxima of earlier partitions -- one value per
-partition, a table bounded by the partition count -- are carried forward.
-No task holds more than one range of rows.
+are cut into chunks of consecutive file positions, each chunk keeps a running
+maximum of its own rows, and the maxima of earlier chunks -- one value per
+chunk -- are carried forward.  No task holds more than one chunk of rows.
 """
 
 from __future__ import annotations
@@ -27,30 +26,41 @@ RACE_TABLES = (
 )
 
 
-def late_rows(raw: DataFrame, races: DataFrame, ranges: int | None = None) -> DataFrame:
+def late_rows(raw: DataFrame, races: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """Rows of a Parquet-backed raw table with their season and whether they arrived late.
 
-    Rows whose race is unknown or undated are left out.
+    Rows are cut into chunks of ``chunk_rows`` consecutive positions of one
+    file.  Each chunk keeps a running maximum of its own rows (a window over
+    one chunk), and the maxima of all earlier chunks come from a table with
+    one row per chunk.  Chunks follow from the data alone, so the result does
+    not depend on partitioning.  Rows whose race is unknown or undated are
+    left out.
     """
     calendar = races.groupBy(F.col("races_raceId").alias("raceId")).agg(
         F.min("races_date").alias("race_date"), F.min("races_year").alias("season")
     )
-    rows = raw.select(
-        id_value(raw, "raceId").alias("raceId"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("pos"),
-    ).join(calendar, "raceId", "inner").where(F.col("race_date").isNotNull())
-    n = ranges or rows.sparkSession.sparkContext.defaultParallelism
-    ranged = rows.repartitionByRange(n, "file", "pos").withColumn("part", F.spark_partition_id())
-    earlier = Window.partitionBy("part").orderBy("file", "pos").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.withColumn("seen", F.max("race_date").over(earlier))
-    part_max = scanned.groupBy("part").agg(F.max("race_date").alias("part_max"))
-    prior = part_max.select(
-        "part",
-        F.max("part_max").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("prior"),
+    rows = (
+        raw.select(
+            id_value(raw, "raceId").alias("raceId"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.row_index").alias("pos"),
+        )
+        .join(calendar, "raceId", "inner")
+        .where(F.col("race_date").isNotNull())
+        .withColumn("chunk", F.floor(F.col("pos") / F.lit(chunk_rows)))
+    )
+    earlier = Window.partitionBy("file", "chunk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = rows.withColumn("seen", F.max("race_date").over(earlier))
+    chunk_max = rows.groupBy("file", "chunk").agg(F.max("race_date").alias("chunk_max"))
+    prior = chunk_max.select(
+        "file",
+        "chunk",
+        F.max("chunk_max")
+        .over(Window.orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("prior"),
     )
     before = F.greatest(F.col("seen"), F.col("prior"))
-    return scanned.join(prior, "part", "inner").select(
+    return scanned.join(prior, ["file", "chunk"], "inner").select(
         "raceId", "season", "file", "pos", F.coalesce(F.col("race_date") < before, F.lit(False)).alias("late")
     )
 

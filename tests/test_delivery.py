@@ -34,7 +34,7 @@ def test_late_rows_match_a_sequential_walk(spark):
             calendar[r["races_raceId"]] = (r["min(races_date)"], r["min(races_year)"])
     for table in ("results", "pit_stops"):
         got = Counter(
-            (r.season, r.late) for r in late_rows(read_source(spark, src, table), races, ranges=5).collect()
+            (r.season, r.late) for r in late_rows(read_source(spark, src, table), races, chunk_rows=700).collect()
         )
         assert got == _walk(f"{src}/{table}.parquet", calendar)
 
