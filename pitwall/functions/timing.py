@@ -23,7 +23,11 @@ def _col(c: Column | str) -> Column:
 
 def _to_ms(core: Column, minutes: Column, seconds: Column) -> Column:
     millis = F.substring_index(core, ".", -1)
-    total = minutes.try_cast("bigint") * 60000 + seconds.try_cast("bigint") * 1000 + millis.try_cast("bigint")
+    # Damaged text can hold more digits than fit; its time is NULL.
+    whole = F.try_add(
+        F.try_multiply(minutes.try_cast("bigint"), F.lit(60000)), F.try_multiply(seconds.try_cast("bigint"), F.lit(1000))
+    )
+    total = F.try_add(whole, millis.try_cast("bigint"))
     return F.when(core != F.lit(""), total)
 
 

@@ -153,14 +153,15 @@ def entries_without_result(qualifying: DataFrame, results: DataFrame) -> DataFra
 def drivers_without_results(drivers: DataFrame, results: DataFrame) -> DataFrame:
     """Listed drivers who never appear in a race result."""
     listed = drivers.select(F.col("driv_driverId").alias("driverId")).where(F.col("driverId").isNotNull()).distinct()
-    return listed.join(results, F.col("driverId") == F.col("res_driverId"), "left_anti")
+    raced = results.select("res_driverId").distinct()
+    return listed.join(raced, F.col("driverId") == F.col("res_driverId"), "left_anti")
 
 
 def races_without_results(races: DataFrame, results: DataFrame) -> DataFrame:
     """Calendar races with no result rows, such as scheduled races."""
     return (
         races.where(F.col("races_raceId").isNotNull())
-        .join(results, F.col("races_raceId") == F.col("res_raceId"), "left_anti")
+        .join(results.select("res_raceId").distinct(), F.col("races_raceId") == F.col("res_raceId"), "left_anti")
         .select(
             F.col("races_raceId").alias("raceId"), F.col("races_year").alias("season"),
             F.col("races_date").alias("date"),

@@ -8,12 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.specs import DRIVERS, spec_projection
+from pitwall.operators.specs import DRIVERS
 from pitwall.plans.cleaning import cleaned
 from pitwall.plans.refined import WIDE_SOURCES, results_enriched
 from pitwall.plans.safety import CRASH_STATUSES
 from pitwall.session import checkpoint_root
-from pitwall.sources.files import read_source
 
 
 def approx_distinct_drivers_per_season(results: DataFrame, races: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -54,13 +53,12 @@ def stratified_results_sample(spark: SparkSession, source_dir: str, fraction: fl
     """A repeatable sample of the enriched results of every season.
 
     Drivers keep repeated rows, so two enriched rows can be equal in every
-    column; each driver row's file position is carried as part of the row's
-    identity so such rows are drawn independently.
+    column; equal driver rows are numbered, and the number is part of a row's
+    identity, so such rows are drawn independently wherever the data lies.
     """
-    raw_drivers = read_source(spark, source_dir, "drivers")
-    drivers = raw_drivers.select(
-        *spec_projection(raw_drivers, DRIVERS),
-        F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_driver_row"),
+    distinct = cleaned(spark, source_dir, "drivers").groupBy(*DRIVERS.output_columns).count()
+    drivers = distinct.select(
+        *DRIVERS.output_columns, F.explode(F.sequence(F.lit(1), F.col("count"))).alias("_driver_row")
     )
     tables = {t: cleaned(spark, source_dir, t) for t in WIDE_SOURCES if t != "drivers"}
     enriched = results_enriched(tables["results"], tables["races"], drivers, tables["status"], tables["circuits"])
@@ -118,6 +116,8 @@ def fit_logistic(design: DataFrame, max_iter: int = 50, tol: float = 1e-10) -> t
         beta = beta + step
         if np.max(np.abs(step)) < tol:
             break
+    else:
+        raise ArithmeticError(f"the fit did not converge in {max_iter} steps")
     _, hess = _moments(design, beta)
     return beta, np.sqrt(np.diag(np.linalg.inv(hess)))
 

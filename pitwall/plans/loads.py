@@ -19,9 +19,10 @@ All three keep every write restartable:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
@@ -91,13 +92,14 @@ def append_batch(spark: SparkSession, root: str, batch_id: str, raw: DataFrame,
         rows = rows.subtract(others.drop("batch"))
     (
         rows.withColumn("batch", F.lit(batch_id))
+        .hint("rebalance", F.col("bucket"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "batch")
         .parquet(f"{root}/results_df")
     )
     spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite").parquet(
-        f"{root}/_ledger/batch_id={batch_id}"
+        f"{root}/_ledger/batch_id={quote(batch_id, safe='')}"
     )
 
 
@@ -121,16 +123,42 @@ def trusted_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_results_load_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the whole results table as one delivered batch into a fresh trusted zone."""
+    """Load the results table into a fresh trusted zone, in batches as delivered.
+
+    The first batch is delivered twice, as after a sender's retry.
+    """
     root = new_run_folder(spark, "trusted")
-    return incremental_results_load(spark, root, [("0", read_source(spark, source_dir, "results"))])
+    batches = [(str(n), raw) for n, raw in enumerate(delivered_batches(read_source(spark, source_dir, "results")))]
+    return incremental_results_load(spark, root, [*batches, ("retry", batches[0][1])])
 
 
 # -- upserts by resultId -------------------------------------------------------
 
 def file_order(df: DataFrame) -> Column:
-    """Delivery order of a Parquet-backed frame: file, then row position in the file."""
-    return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    """Delivery order of a Parquet-backed frame: file, then row position in the file.
+
+    Shorter names come first, so that part 99999 is before part 100000.
+    """
+    path = F.col("_metadata.file_path")
+    return F.struct(F.length(path), path, F.col("_metadata.row_index"))
+
+
+def delivered_batches(df: DataFrame, count: int = 3) -> list[DataFrame]:
+    """A Parquet-backed frame cut into ``count`` batches of like size, in delivery order.
+
+    Each has the column ``delivered``, a row's place in that order.
+    """
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = placed.groupBy("_file").agg((F.max("_row") + 1).alias("rows"))
+    # One row per file.
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.orderBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = files.select(
+        "_file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_before"), F.sum("rows").over(whole).alias("_all")
+    )
+    ordered = placed.join(offsets, "_file").withColumn("delivered", F.col("_before") + F.col("_row"))
+    batch = F.floor(F.col("delivered") * count / F.col("_all"))
+    return [ordered.where(batch == n).select(*df.columns, "delivered") for n in range(count)]
 
 
 UPSERT_BUCKETS = 64
@@ -192,7 +220,8 @@ def merge_results(
     latest = both.groupBy("res_resultId").agg(F.max_by(F.struct(*others, "_delivery"), "_delivery").alias("v"))
     merged = latest.select("res_resultId", "v.*").select(*RESULT_COLUMNS, "_delivery")
     nxt = max(manifest.values(), default=-1) + 1
-    merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+    bucketed = merged.withColumn("bucket", _bucket(buckets)).hint("rebalance", F.col("bucket"))
+    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(
         f"{root}/v{nxt:08d}"
     )
     spark.createDataFrame([(b, nxt) for b in touched], "bucket int, commit int").write.mode("append").parquet(
@@ -202,8 +231,11 @@ def merge_results(
 
 
 def results_corrections_upsert_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the results table, in its own row order, into a fresh table by resultId."""
-    return merge_results(spark, new_run_folder(spark, "upsert"), 1, read_source(spark, source_dir, "results"))
+    """Merge the results table, batch by batch as delivered, into a fresh table by resultId."""
+    root = new_run_folder(spark, "upsert")
+    for number, raw in enumerate(delivered_batches(read_source(spark, source_dir, "results"))):
+        table = merge_results(spark, root, number, raw, order="delivered")
+    return table
 
 
 # -- season partitions -----------------------------------------------------------
@@ -216,15 +248,28 @@ def results_with_season(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def write_season_partitioned(df: DataFrame, path: str, seasons: Iterable[int | None] | None = None) -> None:
-    """Write results partitioned by season; with ``seasons``, replace only those partitions."""
-    rows = df
-    if seasons is not None:
-        wanted = list(seasons)
-        cond = F.col("season").isin([s for s in wanted if s is not None])
-        if None in wanted:
-            cond = cond | F.col("season").isNull()
-        rows = rows.where(cond)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
+    """Write results partitioned by season; with ``seasons``, replace only those partitions.
+
+    A requested season without rows is left empty, and a full write leaves no
+    season of the table before.
+    """
+    if seasons is None:
+        df.hint("rebalance", F.col("season")).write.mode("overwrite").partitionBy("season").parquet(path)
+        return
+    wanted = set(seasons)
+    chosen = F.col("season").isin([s for s in wanted if s is not None])
+    rows = df.where(chosen | F.col("season").isNull() if None in wanted else chosen)
+    present = {r[0] for r in rows.select("season").distinct().collect()}
+    (
+        rows.hint("rebalance", F.col("season"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("season")
+        .parquet(path)
+    )
+    for season in wanted - present:
+        folder = "__HIVE_DEFAULT_PARTITION__" if season is None else season
+        df.drop("season").limit(0).write.mode("overwrite").parquet(f"{path}/season={folder}")
 
 
 def read_season_partitioned(spark: SparkSession, path: str, season: int | None = None) -> DataFrame:

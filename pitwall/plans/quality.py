@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType, StructField, StructType
@@ -84,7 +85,7 @@ def require_valid_schemas(report: DataFrame) -> None:
 def _read_or_none(spark: SparkSession, source_dir: str, table: str) -> DataFrame | None:
     try:
         return read_source(spark, source_dir, table)
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):  # missing, or there but damaged
         return None
 
 
@@ -202,7 +203,7 @@ def referential_integrity_report(spark: SparkSession, tables: Mapping[str, DataF
 
     Child ids of all relations sharing a parent are tagged and unioned, so
     each parent is read and joined once (an anti-join against its distinct
-    ids); each tagged child id is then counted with a partial aggregate.
+    ids), after its tagged child ids were counted.
     """
     per_parent: dict[tuple[str, str], list[DataFrame]] = {}
     for child, column, parent in RELATIONS:
@@ -218,12 +219,13 @@ def referential_integrity_report(spark: SparkSession, tables: Mapping[str, DataF
         children = parts[0]
         for part in parts[1:]:
             children = children.unionByName(part)
-        found = children.join(parent_ids, F.col("id") == F.col("pid"), "left_anti").withColumn(
+        # Counting first leaves one row of a hot id to join.
+        counted = children.groupBy("child_table", "child_column", "id").agg(F.count(F.lit(1)).alias("n"))
+        found = counted.join(parent_ids, F.col("id") == F.col("pid"), "left_anti").withColumn(
             "parent_table", F.lit(parent)
         )
         orphans = found if orphans is None else orphans.unionByName(found)
-    per_id = orphans.groupBy("child_table", "child_column", "parent_table", "id").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_id.groupBy("child_table", "child_column", "parent_table").agg(
+    counts = orphans.groupBy("child_table", "child_column", "parent_table").agg(
         F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_ids")
     )
     relations = spark.createDataFrame(RELATIONS, "child_table string, child_column string, parent_table string")

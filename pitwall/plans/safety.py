@@ -222,20 +222,18 @@ def driver_crash_rate_shrunk(
 ) -> DataFrame:
     """Crash rate per driver shrunk toward the overall rate by ``weight`` pseudo-entries.
 
-    The overall rate is one global aggregate; only its single row reaches the
-    driver, and it enters the per-driver plan as a literal.
+    The overall rate is one global aggregate, a scalar subquery of the same plan.
     """
     per_driver = enriched.groupBy(F.col("res_driverId").alias("driverId")).agg(
         F.count(F.lit(1)).alias("entries"), F.count_if(is_in("status", crash_statuses)).alias("crashes")
     )
-    totals = per_driver.agg(F.sum("crashes").alias("c"), F.sum("entries").alias("n")).first()
-    overall = (totals["c"] / totals["n"]) if totals and totals["n"] else 0.0
+    overall = F.coalesce(per_driver.agg(F.try_divide(F.sum("crashes"), F.sum("entries"))).scalar(), F.lit(0.0))
     return per_driver.select(
         "driverId",
         "entries",
         "crashes",
         _rate("crashes", "entries").alias("raw_rate"),
-        ((F.col("crashes") + F.lit(weight * overall)) / (F.col("entries") + F.lit(weight))).alias("shrunk_rate"),
+        ((F.col("crashes") + F.lit(weight) * overall) / (F.col("entries") + F.lit(weight))).alias("shrunk_rate"),
     )
 
 

@@ -14,19 +14,17 @@ from pitwall.operators import columns as ops
 from pitwall.operators.joins import left_join_chain, left_join_lookup
 from pitwall.operators.specs import RESULTS, SPECS
 from pitwall.plans.cleaning import cleaned, cleaned_sql
-from pitwall.plans.refined import WIDE_SOURCES
 from pitwall.session import new_run_folder
 from pitwall.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink, read_source, sql_over_views
 
-# The flagship query as Spark SQL text over session views of the trusted tables.
-WIDE_TABLE_VIEW_SQL = """
-SELECT *
-FROM results
-LEFT JOIN races ON races.races_raceId = results.res_raceId
-LEFT JOIN drivers ON drivers.driv_driverId = results.res_driverId
-LEFT JOIN status ON status.statusId = results.res_statusId
-LEFT JOIN circuits ON circuits.cir_circuitId = races.races_circuitId
-WHERE races.races_year > 2017
+# Asked in SQL over session views of the trusted tables.
+CRASHES_BY_CIRCUIT_SEASON = """
+WITH crash_states AS (SELECT DISTINCT statusId FROM status WHERE status IN ('Accident', 'Collision'))
+SELECT ra.races_circuitId AS circuit_id, ra.races_year AS season,
+       count(*) AS entries, count(c.statusId) AS crashes
+FROM races ra JOIN results re ON re.res_raceId = ra.races_raceId
+LEFT JOIN crash_states c ON c.statusId = re.res_statusId
+GROUP BY ra.races_circuitId, ra.races_year
 """
 
 RESULT_INT_COLUMNS = [f.raw for f in RESULTS.fields if f.kind == "int"]
@@ -52,9 +50,10 @@ def source_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return parquet_scan(spark, f"{source_dir.rstrip('/')}/results.parquet")
 
 
-def wide_table_by_sql(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The wide table written as SQL over views of the five cleaned tables."""
-    return sql_over_views(spark, {t: cleaned(spark, source_dir, t) for t in WIDE_SOURCES}, WIDE_TABLE_VIEW_SQL)
+def crashes_by_circuit_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries and crashes per circuit and season, in SQL over views of three cleaned tables."""
+    views = {t: cleaned(spark, source_dir, t) for t in ("results", "races", "status")}
+    return sql_over_views(spark, views, CRASHES_BY_CIRCUIT_SEASON)
 
 
 def results_kept_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,3 +170,9 @@ RESULTS_WITH_RACE_AND_CIRCUIT_SQL = (
     f"ON ra.races_raceId = r.res_raceId LEFT JOIN {cleaned_sql('circuits')} c ON c.cir_circuitId = ra.races_circuitId"
 )
 DISTINCT_LAP_ROWS_SQL = "SELECT DISTINCT * FROM lap_times"
+CRASHES_BY_CIRCUIT_SEASON_SQL = (
+    "SELECT ra.races_circuitId AS circuit_id, ra.races_year AS season, count(*) AS entries, "
+    "count(*) FILTER (WHERE re.res_statusId IN (SELECT s.statusId "
+    f"FROM {cleaned_sql('status')} s WHERE s.status IN ('Accident', 'Collision'))) AS crashes "
+    f"FROM {cleaned_sql('races')} ra JOIN {cleaned_sql('results')} re ON re.res_raceId = ra.races_raceId GROUP BY 1, 2"
+)

@@ -30,8 +30,6 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
-    # Bounded files keep the multi-line reader parallel: one split per file.
-    "maxRecordsPerFile": "200000",
 }
 
 # An unquoted empty field reads as this marker, which then becomes NULL; a
@@ -69,6 +67,15 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
+#: Size to aim at for a CSV file, and what a field of exported text takes about.
+CSV_FILE_BYTES, CSV_FIELD_BYTES = 128 << 20, 8
+
+
+def rows_per_csv_file(columns: int) -> int:
+    """Bounded files keep the multi-line reader parallel, which has one split per file."""
+    return CSV_FILE_BYTES // (CSV_FIELD_BYTES * max(1, columns))
+
+
 def csv_sink(df: DataFrame, path: str) -> int:
     """Replace a CSV dataset in full; returns the data rows written.
 
@@ -77,7 +84,7 @@ def csv_sink(df: DataFrame, path: str) -> int:
     """
     seen = Observation("csv_rows")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
-        **CSV_WRITE_OPTIONS
+        **CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_csv_file(len(df.columns))
     ).csv(path)
     return int(seen.get["rows"])
 

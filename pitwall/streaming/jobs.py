@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.plans.cleaning import CLEAN_LAP_TIMES_SQL, cleaned, cleaned_sql
 from pitwall.session import new_run_folder
 from pitwall.sources.files import read_source
-from pitwall.streaming.feeds import circuit_crash_counts, lap_ingest, race_positions, read_feed
+from pitwall.streaming.feeds import circuit_crash_counts, lap_ingest, race_positions
 
 
 def _feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     schema = read_source(spark, source_dir, table).schema
-    return read_feed(spark, source_dir, f"{table}.parquet", schema)
+    # A pattern matches the table whether it is one file or a folder of part files.
+    return spark.readStream.schema(schema).parquet(f"{source_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def streaming_lap_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
