@@ -207,8 +207,12 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, all columns unchanged."""
-    scored = measured(docs.select("doc_id", "lang", "text")).select("doc_id", "lang", "base_failed", "scores")
+    """The rows of ``docs`` that the rules keep, all columns unchanged.
+
+    Documents are stored beside their scores, so that texts are measured once
+    and the filter meets finished columns.
+    """
+    whole = docs.select("doc_id", "lang", "text", F.struct("*").alias("_document"))
+    scored = kept(measured(whole).drop("text"), "scored-documents")
     cutoffs = kept(rule_cutoffs(scored, labels), "quality-cutoffs")
-    whole = docs.select("lang", "text", F.struct("*").alias("_document"))
-    return judged(measured(whole), cutoffs).where("kept").select("_document.*")
+    return judged(scored, cutoffs).where("kept").select("_document.*")
