@@ -3,12 +3,14 @@
     python -m pitwall refresh --source DIR --lake DIR --warehouse DIR
     python -m pitwall refresh --source DIR --lake DIR \\
         --jdbc-url URL --jdbc-table TABLE --jdbc-user USER --jdbc-password-env VAR
+    python -m pitwall refresh --source-url URL --source-user USER --source-password-env VAR ...
     python -m pitwall run pitwall.plans.safety:driver_collision_risk_from_source \\
         --source DIR --out DIR
 
 ``run`` takes any function of ``(spark, source_dir)`` returning a DataFrame
-and writes the result as Parquet.  The JDBC password is read from the named
-environment variable and passed only as a connection property.
+and writes the result as Parquet.  With ``--source-url``, ``refresh`` copies the
+tables that the database lists.  JDBC passwords are read from the named
+environment variables and passed only as connection properties.
 """
 
 from __future__ import annotations
@@ -19,17 +21,27 @@ import os
 
 from pyspark.sql import SparkSession
 
-from pitwall.plans.zones import elt_end_to_end
-from pitwall.sources.jdbc import FolderDatabase, JdbcTable, ParquetTable
+from pitwall.plans.zones import database_refresh, elt_end_to_end
+from pitwall.sources.jdbc import FolderDatabase, JdbcDatabase, JdbcTable, ParquetTable
+
+
+def _login(user: str | None, password_env: str | None) -> dict[str, str]:
+    return {"user": user or "", "password": os.environ.get(password_env or "", "")}
 
 
 def _warehouse(args):
     if args.jdbc_url:
-        props = {"user": args.jdbc_user or "", "password": os.environ.get(args.jdbc_password_env or "", "")}
-        return JdbcTable(args.jdbc_url, args.jdbc_table, props)
+        return JdbcTable(args.jdbc_url, args.jdbc_table, _login(args.jdbc_user, args.jdbc_password_env))
     return ParquetTable(args.warehouse)
 
 
+def _refresh(spark: SparkSession, args):
+    if args.source_url:
+        database = JdbcDatabase(args.source_url, _login(args.source_user, args.source_password_env))
+        return database_refresh(spark, database, args.lake, _warehouse(args), after_year=args.after_year)
+    return elt_end_to_end(spark, FolderDatabase(args.source), args.lake, _warehouse(args), args.after_year)
+
+
 def _job(path: str):
     module, _, name = path.partition(":")
     return getattr(importlib.import_module(module), name)
@@ -39,7 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitwall")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="source -> raw CSV -> trusted Parquet -> warehouse")
-    refresh.add_argument("--source", required=True, help="folder of <table>.parquet source tables")
+    source = refresh.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder of <table>.parquet source tables")
+    source.add_argument("--source-url", help="JDBC URL of the source database, without credentials")
+    refresh.add_argument("--source-user")
+    refresh.add_argument("--source-password-env")
     refresh.add_argument("--lake", required=True, help="root of the raw and trusted zones")
     refresh.add_argument("--warehouse", help="Parquet path of the warehouse table")
     refresh.add_argument("--jdbc-url")
@@ -57,8 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         if not args.warehouse and not args.jdbc_url:
             parser.error("give --warehouse or --jdbc-url with --jdbc-table")
-        counts = elt_end_to_end(spark, FolderDatabase(args.source), args.lake, _warehouse(args), args.after_year)
-        counts.show(100, truncate=False)
+        _refresh(spark, args).show(100, truncate=False)
     else:
         _job(args.job)(spark, args.source).write.mode("overwrite").parquet(args.out)
 

@@ -27,6 +27,19 @@ from pitwall.sources.jdbc import FolderDatabase, ParquetTable
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
+#: Lists the tables of a database by the standard catalogue.
+TABLE_LIST = "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE'"
+
+#: Integer column by whose ranges a large table is read over several connections.
+RANGE_COLUMNS = {
+    "results": "resultId",
+    "qualifying": "qualifyId",
+    "lap_times": "raceId",
+    "pit_stops": "raceId",
+    "driver_standings": "driverStandingsId",
+    "constructor_standings": "constructorStandingsId",
+}
+
 
 def _parallel(fn, items: list, workers: int) -> list:
     if workers <= 1 or len(items) <= 1:
@@ -89,7 +102,7 @@ def manifest_ingest(
     sources = {}
     for name in names:
         try:
-            sources[name] = database.read(spark, name)
+            sources[name] = database.read(spark, name, RANGE_COLUMNS.get(name))
         except (AnalysisException, Py4JJavaError) as err:
             raise ValueError(f"listed table {name!r} has no source table") from err
 
@@ -109,13 +122,15 @@ def _raw_tables(spark: SparkSession, lake_root: str, tables: Iterable[str]) -> d
     return found
 
 
-def raw_to_trusted(spark: SparkSession, lake_root: str, workers: int = 4) -> DataFrame:
-    """Rebuild every trusted table that has a raw file; one (table_name, row_count) row each.
+def raw_to_trusted(
+    spark: SparkSession, lake_root: str, workers: int = 4, tables: Iterable[str] = tuple(SPECS)
+) -> DataFrame:
+    """Rebuild each of ``tables`` that has a raw file; one (table_name, row_count) row each.
 
     Headers are validated first and the load stops if a raw table lacks a
     column its job needs.  Tables without a raw file are skipped.
     """
-    raw = _raw_tables(spark, lake_root, SPECS)
+    raw = _raw_tables(spark, lake_root, tables)
     present = {name: df for name, df in raw.items() if name in SOURCE_TABLES}
     report = raw_schema_validation(spark, present).where(F.col("table_name").isin(list(present)))
     require_valid_schemas(report)
@@ -147,6 +162,27 @@ def elt_end_to_end(spark: SparkSession, database, lake_root: str, warehouse, aft
     return spark.createDataFrame(rows, "stage string, table_name string, row_count bigint")
 
 
+def database_refresh(
+    spark: SparkSession, database, lake_root: str, warehouse, table_list: str = TABLE_LIST, after_year: int = 2017
+) -> DataFrame:
+    """Full refresh of what the database itself lists, found by the query ``table_list``.
+
+    Returns table_name, listed, raw_rows and trusted_rows of every listed table
+    and of every table that has a cleaning job; a listed table without one is
+    only copied.  Nothing is written if the wide table lacks one of its inputs.
+    """
+    listed = _names(database.lookup(spark, table_list))
+    if missing := [t for t in WIDE_SOURCES if t not in listed]:
+        raise ValueError(f"the database does not list {', '.join(missing)}")
+    raw = dict(manifest_ingest(spark, database, lake_root, listed).collect())
+    trusted = dict(raw_to_trusted(spark, lake_root, tables=[t for t in listed if t in SPECS]).collect())
+    trusted_to_refined(spark, lake_root, warehouse, after_year)
+    return spark.createDataFrame(
+        [(t, t in raw, raw.get(t), trusted.get(t)) for t in sorted({*raw, *SPECS})],
+        "table_name string, listed boolean, raw_rows bigint, trusted_rows bigint",
+    )
+
+
 # Registered entry points over a source folder; outputs go to a fresh lake
 # under the session's checkpoint folder.
 
@@ -155,6 +191,12 @@ def manifest_ingest_from_source(spark: SparkSession, source_dir: str) -> DataFra
     return manifest_ingest(spark, FolderDatabase(source_dir), new_run_folder(spark, "lake"))
 
 
+def database_refresh_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh of the twelve source tables, with the rows copied and cleaned of each."""
+    lake = new_run_folder(spark, "lake")
+    return database_refresh(spark, FolderDatabase(source_dir, SOURCE_TABLES), lake, ParquetTable(f"{lake}/warehouse"))
+
+
 def jdbc_extract_to_csv_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the results table to a raw zone, split by resultId."""
     return jdbc_extract_to_csv(

@@ -78,16 +78,26 @@ def jdbc_sink(
 
 @dataclass(frozen=True)
 class JdbcDatabase:
-    """A source database reached over JDBC."""
+    """A source database reached over JDBC.
+
+    A table read by an id column without bounds is split evenly between the
+    smallest and largest id, which the database is asked for.
+    """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
+    num_partitions: int = 16
 
     def read(self, spark: SparkSession, table: str, column=None, lower=None, upper=None, num_partitions=None):
+        if column is not None and lower is None:
+            lower, upper = self.lookup(spark, f"SELECT min({column}) AS low, max({column}) AS high FROM {table}").first()
+            if lower is None:  # no rows, so nothing to split
+                column = None
+            num_partitions = num_partitions or self.num_partitions
         return jdbc_read(spark, self.url, table, self.properties, column, lower, upper, num_partitions)
 
     def lookup(self, spark: SparkSession, query: str) -> DataFrame:
-        """Run a query that lists table names, inside the database."""
+        """Run a query inside the database, such as one that lists its tables."""
         _check_url(self.url)
         return spark.read.format("jdbc").options(url=self.url, query=query, **self.properties).load()
 
@@ -97,10 +107,15 @@ class FolderDatabase:
     """Source tables exported as ``<root>/<table>.parquet``.
 
     Range options are accepted for interface parity and ignored: Parquet
-    splits by row groups, which already reads in parallel.
+    splits by row groups, which already reads in parallel.  ``tables`` names
+    the exported tables, which any lookup then lists.
     """
 
     root: str
+    tables: tuple[str, ...] = ()
+
+    def lookup(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.createDataFrame([(t,) for t in self.tables], "table_name string")
 
     def read(self, spark: SparkSession, table: str, column=None, lower=None, upper=None, num_partitions=None):
         return spark.read.parquet(f"{self.root.rstrip('/')}/{table}.parquet")
