@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.casts import to_int
 from pitwall.functions.timing import lap_ms
+from pitwall.operators.specs import SPECS, spec_projection
 from pitwall.plans.cleaning import cleaned, cleaned_sql
 from pitwall.sources.files import read_source
 
@@ -242,14 +243,25 @@ def lap_position_changes_from_source(spark: SparkSession, source_dir: str) -> Da
     return lap_position_changes(cleaned(spark, source_dir, "lap_times"))
 
 
+def laps_by_race(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned laps with repeats, all laps of a race in one partition.
+
+    For analyses that take one value per lap anyway and then look along a car
+    and across a race: they need no further shuffle.  A race's laps are bounded
+    by its distance and field.
+    """
+    raw = read_source(spark, source_dir, "lap_times")
+    return raw.select(*spec_projection(raw, SPECS["lap_times"])).repartition("lapt_raceId")
+
+
 def gap_to_leader_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap to the leader after every lap."""
-    return gap_to_leader(cleaned(spark, source_dir, "lap_times"))
+    return gap_to_leader(laps_by_race(spark, source_dir))
 
 
 def race_time_check_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Published race times against summed lap times."""
-    return race_time_check(cleaned(spark, source_dir, "results"), cleaned(spark, source_dir, "lap_times"))
+    return race_time_check(cleaned(spark, source_dir, "results"), laps_by_race(spark, source_dir))
 
 
 def lap_time_mismatches_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,7 +271,7 @@ def lap_time_mismatches_from_source(spark: SparkSession, source_dir: str) -> Dat
 
 def lap_time_outliers_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Abnormally slow laps."""
-    return lap_time_outliers(cleaned(spark, source_dir, "lap_times"))
+    return lap_time_outliers(laps_by_race(spark, source_dir))
 
 
 def approx_lap_time_quantiles_from_source(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,3 +58,8 @@ def test_quantiles_and_counts_use_mergeable_sketches(spark):
     assert "partial_percentile_approx" in _plan(q)
     d = estimates.approx_distinct_drivers_per_season(cleaned(spark, src, "results"), cleaned(spark, src, "races"))
     assert "partial_hll_sketch_agg" in _plan(d)
+
+
+def test_lap_analyses_shuffle_the_laps_once(spark):
+    for query in (laps.gap_to_leader_from_source, laps.lap_time_outliers_from_source):
+        assert _plan(query(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == 1
