@@ -2,13 +2,13 @@
 
 A feed should deliver a race's rows before the rows of races held after it.
 A row is late when some row delivered before it (earlier in file order)
-belongs to a race with a later date.  Delivery order is the file path and the
-row's position in the file.
+belongs to a race with a later date.  Delivery order is the file path, shorter
+paths first so that numbered files keep their order, and the row's position.
 
 The prefix maximum over delivery order is computed as a parallel scan: rows
 are cut into chunks of consecutive file positions, each chunk keeps a running
-maximum of its own rows, and the maxima of earlier chunks -- one value per
-chunk -- are carried forward.  No task holds more than one chunk of rows.
+maximum of its own rows, and the maxima of earlier chunks of the file and of
+earlier files are carried forward.  No task holds more than one chunk of rows.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ def late_rows(raw: DataFrame, races: DataFrame, chunk_rows: int = 100_000) -> Da
 
     Rows are cut into chunks of ``chunk_rows`` consecutive positions of one
     file.  Each chunk keeps a running maximum of its own rows (a window over
-    one chunk), and the maxima of all earlier chunks come from a table with
-    one row per chunk.  Chunks follow from the data alone, so the result does
+    one chunk), and the maxima of all earlier chunks and files come from a
+    table with one row per chunk.  Chunks follow from the data alone, so the result does
     not depend on partitioning.  Rows whose race is unknown or undated are
     left out.
     """
@@ -52,12 +52,15 @@ def late_rows(raw: DataFrame, races: DataFrame, chunk_rows: int = 100_000) -> Da
     earlier = Window.partitionBy("file", "chunk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     scanned = rows.withColumn("seen", F.max("race_date").over(earlier))
     chunk_max = rows.groupBy("file", "chunk").agg(F.max("race_date").alias("chunk_max"))
-    prior = chunk_max.select(
-        "file",
-        "chunk",
-        F.max("chunk_max")
-        .over(Window.orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("prior"),
+    # Only one value per file is carried from file to file; the rest stays within files.
+    by_file = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = chunk_max.groupBy("file").agg(F.max("chunk_max").alias("file_max"))
+    earlier_files = files.select("file", F.max("file_max").over(by_file).alias("files_before"))
+    by_chunk = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        chunk_max.withColumn("chunks_before", F.max("chunk_max").over(by_chunk))
+        .join(earlier_files, "file")
+        .select("file", "chunk", F.greatest("chunks_before", "files_before").alias("prior"))
     )
     before = F.greatest(F.col("seen"), F.col("prior"))
     return scanned.join(prior, ["file", "chunk"], "inner").select(
