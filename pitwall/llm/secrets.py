@@ -64,7 +64,11 @@ BASE_RULES = (
 
 #: Formats that well-known services give their keys.
 SERVICE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # The whole key, or only its first line where the last one is missing.
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)?",
+    ),
     SecretRule("git_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("map_key", r"AIza[A-Za-z0-9_-]{35}"),
