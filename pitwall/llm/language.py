@@ -188,7 +188,9 @@ def fit_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, words: i
         .select("doc_id")
         .distinct()
     )
-    rows = docs.where("lang is not null").join(chosen, "doc_id", "left_semi").select("lang", "text").toArrow()
+    # ``documents`` ids of each language at most, so the texts need no shuffle.
+    labelled = docs.where("lang is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
+    rows = labelled.select("lang", "text").toArrow()
     by_language: dict[str, list[bytes]] = {}
     for lang, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
         by_language.setdefault(lang, []).extend((text or "").encode().split())
