@@ -13,7 +13,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from pitwall.llm.tables import training_ids
 
 #: Labelled documents of each language used for training at most, chosen by hash.
 TRAINING_DOCUMENTS = 300
@@ -179,15 +181,7 @@ def fit_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, words: i
     Rows are chosen by hash, and ``words`` of their words at random, as many of
     each language.  Without labelled texts the tagger has no labels.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where("lang is not null and text is not null")
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= documents)
-        .select("doc_id")
-        .distinct()
-    )
+    chosen = training_ids(docs.where("lang is not null and text is not null"), documents, F.col("lang"))
     # ``documents`` ids of each language at most, so the texts need no shuffle.
     labelled = docs.where("lang is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
     rows = labelled.select("lang", "text").toArrow()

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pitwall.llm.blocks import joined, span_hashes, text_blocks, word_bounds
+from pitwall.llm.tables import low_hash
 
 #: Documents of each kind that training uses at most, chosen by hash.
 TRAINING_DOCUMENTS = 6_000
@@ -137,13 +138,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_D
     prior; null is ignored).  Only the texts are features.
     """
     known = labels.where("toxic in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    prior, toxic = known.agg(F.avg("toxic"), F.sum("toxic")).first()
 
-    def some(ids: DataFrame) -> DataFrame:
-        chosen = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-        return docs.join(chosen, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
+    def some(ids: DataFrame, rows: int) -> DataFrame:
+        low = ids.select("doc_id").where(low_hash(F.lit(rows), documents))
+        chosen = low.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+        return docs.join(F.broadcast(chosen), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
 
-    return train(_word_sets(some(known.where("toxic = 1"))), _word_sets(some(docs)), prior)
+    flagged = some(known.where("toxic = 1"), toxic or 0)
+    return train(_word_sets(flagged), _word_sets(some(docs, docs.count())), prior or 0.0)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

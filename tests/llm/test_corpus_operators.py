@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.llm import language, mixing, quality, simhash, substrings, toxicity
+from pitwall.llm.tables import training_ids
 
 from .conftest import ODD
 
@@ -171,3 +173,14 @@ def test_held_out_documents_are_read_in_their_language(documents):
     found = {r.doc_id: r for r in language.languages(docs, tagger).collect()}
     assert all(found[i].lang_pred == rows[i][2] and 0.5 < found[i].score <= 1 for i in range(200, 300))
     assert [found[i].lang_pred for i in (900, 901, 902)] == ["und", "und", "two"]
+
+
+def test_training_ids_are_those_with_the_lowest_hashes(spark):
+    kind = F.when(F.col("id") % 100 == 0, "rare").otherwise("often")
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), kind.alias("kind"))
+    hashed = rows.withColumn("hash", F.xxhash64("doc_id")).collect()
+    want = set()
+    for kind in ("rare", "often"):
+        want |= {r.doc_id for r in sorted((r for r in hashed if r.kind == kind), key=lambda r: r.hash)[:400]}
+    assert {r.doc_id for r in training_ids(rows, 400, F.col("kind")).collect()} == want
+    assert training_ids(rows.limit(0), 400, F.col("kind")).count() == 0
