@@ -21,7 +21,8 @@ from operator import xor
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pitwall.llm.tables import kept
 
@@ -57,15 +58,16 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * bits > count, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (``bits``, a signed 64-bit integer) of every whole text."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys`` and fingerprint (``bits``, a signed 64-bit integer) of every whole text."""
+    rows = docs.select("text", *keys)
 
     def prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            bits = np.array([fingerprint(t.as_py(), words) for t in batch.column(0)], dtype=np.uint64)
+            yield pa.record_batch([*batch.columns[1:], pa.array(bits.view(np.int64))], names=[*keys, "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(prints, "doc_id bigint, bits bigint")
+    return rows.mapInArrow(prints, StructType([*rows.schema.fields[1:], StructField("bits", LongType())]))
 
 
 def _remainders() -> list[int]:
@@ -238,6 +240,20 @@ def _stars(pairs: DataFrame, larger_only: bool) -> DataFrame:
     return moved.union(least.select("node", F.col("low").alias("least")))
 
 
+def _members(prints: DataFrame, member: Column, most: int) -> tuple[DataFrame, DataFrame]:
+    """(bits, root) of every different fingerprint, and (root, first) of every group.
+
+    ``root`` is the least fingerprint that links reach, ``first`` the least
+    ``member`` of the group's rows.
+    """
+    distinct = kept(prints.groupBy("bits").agg(F.min(member).alias("first")), "distinct-fingerprints")
+    reached = groups(links(distinct, most))
+    members = distinct.join(reached.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "root", F.coalesce("least", "bits")
+    )
+    return members.select("bits", "root"), members.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document.
 
@@ -247,13 +263,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOS
     are ignored.
     """
     prints = kept(fingerprints(docs, words), "fingerprints")
-    distinct = kept(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    reached = groups(links(distinct, most))
-    members = distinct.join(reached.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "root", F.coalesce("least", "bits")
-    )
-    roots = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = members.join(roots, "root").select("bits", "component_id")
+    members, roots = _members(prints, F.col("doc_id"), most)
+    named = members.join(roots, "root").select("bits", F.col("first").alias("component_id"))
     return prints.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -262,11 +273,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOS
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest doc_id.
 
-    If rows repeat that doc_id, one of them stays.
+    A null doc_id comes after all others.  Rows are told apart by doc_id and
+    text, so that each group keeps one even where ids are missing or repeated.
     """
-    id_or_zero, missing = F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull()
-    first = near_duplicates(docs, words, most).select(F.col("component_id").alias("doc_id")).distinct()
-    keys = ["_id", "_missing"]
-    firsts = first.select(id_or_zero.alias("_id"), missing.alias("_missing"))
-    numbered = docs.withColumns({"_id": id_or_zero, "_missing": missing})
-    return numbered.join(firsts, keys).dropDuplicates(keys).select(docs.columns)
+    keys = ("_missing", "_id", "_text")
+    numbered = docs.withColumns(
+        {"_missing": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text")}
+    )
+    prints = kept(fingerprints(numbered, words, keys), "fingerprints")
+    _, roots = _members(prints, F.struct(*keys), most)
+    return numbered.join(roots.select("first.*"), [*keys]).dropDuplicates([*keys]).select(docs.columns)

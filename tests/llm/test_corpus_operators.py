@@ -130,6 +130,14 @@ def test_groups_are_those_of_all_pairs(documents, spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_each_group_keeps_one_text_if_ids_are_missing_or_repeated(documents):
+    one, two, three, four = (" ".join(words(50, seed)) for seed in range(4))
+    rows = [(None, one), (None, two), (None, two), (7, one), (8, three), (8, four), (9, three), (None, None)]
+    left = simhash.without_near_duplicates(documents([(*row, "en", "a") for row in rows])).collect()
+    want = [(None, two), (7, one), (8, three), (8, four), (None, None)]
+    assert Counter((r.doc_id, r.text) for r in left) == Counter(want)
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes(spark):
     text = "The quick  brown\nfox jumps over The lazy dog"
     found = text.lower().split()
