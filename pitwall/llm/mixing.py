@@ -1,7 +1,7 @@
 """Mixing sources to target weights by hash thresholds.
 
 Each source gets a budget of words.  Documents are ordered by a hash of their
-id, and a source takes those below a threshold.  The threshold is found from
+id and text, and a source takes those below a threshold.  The threshold is found from
 histograms: words are summed by source and leading hash bits, the bucket in
 which the budget runs out is split by further bits, and so on.  Documents are
 then filtered by comparing hashes; nothing is sorted, and a larger budget
@@ -66,21 +66,17 @@ def cyclic_weights(sizes: DataFrame, cycle: int = 3) -> DataFrame:
     return sizes.select("source", ((place - 1) % cycle + 1).alias("weight"))
 
 
-def mix_plan(docs: DataFrame, weights: DataFrame | None = None, most_copies: int = MOST_COPIES) -> DataFrame:
-    """How often the mix takes each document.
+def _hash(doc_id: str, text: str) -> Column:
+    """A document's place in the order in which its source is taken."""
+    return F.xxhash64(doc_id, text).bitwiseAND(F.lit((1 << LEVEL_BITS * LEVELS) - 1))
 
-    Returns doc_id, size (words), source, source_size, target and copies.  A
-    source whose target is n times its size or more takes all its documents n
-    times, and those below its threshold once more, which brings its words as
-    near to the target as whole documents allow.  Without ``weights``, sources
-    weigh 1, 2 and 3 in turn.  Null texts have size 0, a null source is a
-    source of its own, rows that repeat a doc_id share their fate, and a
-    source without words is taken once if its target allows.
+
+def _thresholds(sized: DataFrame, weights: DataFrame | None, most_copies: int) -> DataFrame:
+    """source, source_size, target, and what decides on copies: ``whole`` and ``prefix``.
+
+    ``sized`` has source, size and hash of every document.  Each is taken
+    ``whole`` times, and once more if its hash is below ``prefix``.
     """
-    hashed = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << LEVEL_BITS * LEVELS) - 1))
-    sized = kept(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), hashed.alias("hash")), "mix-sizes"
-    )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights or cyclic_weights(sizes), most_copies).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
@@ -92,14 +88,31 @@ def mix_plan(docs: DataFrame, weights: DataFrame | None = None, most_copies: int
     )
     for level in range(1, LEVELS + 1):
         bounds = kept(_refined(sized, bounds, level), "mix-bounds")
-    below = F.col("hash") < F.col("prefix")
+    return bounds
+
+
+def _copies(place: Column) -> Column:
+    return (F.col("b.whole") + (place < F.col("b.prefix")).cast("int")).cast("int")
+
+
+def mix_plan(docs: DataFrame, weights: DataFrame | None = None, most_copies: int = MOST_COPIES) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns doc_id, size (words), source, source_size, target and copies.  A
+    source whose target is n times its size or more takes all its documents n
+    times, and those below its threshold once more, which brings its words as
+    near to the target as whole documents allow.  Without ``weights``, sources
+    weigh 1, 2 and 3 in turn.  Null texts have size 0, a null source is a
+    source of its own, rows of a source that repeat both doc_id and text share
+    their fate, and a source without words is taken once if its target allows.
+    """
+    size = word_count(F.col("text")).alias("size")
+    sized = kept(docs.select("doc_id", "source", size, _hash("doc_id", "text").alias("hash")), "mix-sizes")
+    bounds = _thresholds(sized, weights, most_copies)
     return (
         sized.alias("d")
         .join(bounds.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")))
-        .select(
-            "doc_id", "size", "d.source", "source_size", "target",
-            (F.col("whole") + below.cast("int")).cast("int").alias("copies"),
-        )
+        .select("doc_id", "size", "d.source", "source_size", "target", _copies(F.col("d.hash")).alias("copies"))
     )
 
 
@@ -144,7 +157,9 @@ def _refined(sized: DataFrame, bounds: DataFrame, level: int) -> DataFrame:
 
 def mix_documents(docs: DataFrame, weights: DataFrame | None = None, most_copies: int = MOST_COPIES) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the plan takes it."""
-    plan = mix_plan(docs, weights, most_copies).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    mixed = docs.alias("d").join(plan.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
-    copies = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))
-    return mixed.select("d.*", F.explode(copies).alias("_copy")).drop("_copy")
+    size = word_count(F.col("text")).alias("size")
+    sized = kept(docs.select("source", size, _hash("doc_id", "text").alias("hash")), "mix-sizes")
+    bounds = _thresholds(sized, weights, most_copies)
+    mixed = docs.alias("d").join(bounds.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")))
+    copies = _copies(_hash("d.doc_id", "d.text"))
+    return mixed.select("d.*", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("_copy")).drop("_copy")

@@ -40,6 +40,18 @@ def test_mix_takes_near_the_target_and_repeats_itself(documents):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_meets_its_target_if_ids_are_missing_or_repeated(documents):
+    rows = [(None if i % 4 else 5, " ".join(words(8, i)), "en", "big" if i % 5 else "small") for i in range(500)]
+    docs = documents(rows)
+    plan = mixing.mix_plan(docs).collect()
+    taken = Counter()
+    for row in mixing.mix_documents(docs).collect():
+        taken[row.source] += len(row.text.split())
+    for source in ("big", "small"):
+        assert taken[source] == sum(r["size"] * r.copies for r in plan if r.source == source)
+        assert abs(taken[source] - next(r.target for r in plan if r.source == source)) <= 8
+
+
 def test_repeated_words_are_those_of_a_count_of_all_windows(documents):
     window, shared = 6, words(40, 1)
     texts = [words(30, s) for s in range(4)] + [words(9, 8) + shared + words(5, 9), shared[3:25] + words(7, 4), shared[:8] * 2]
