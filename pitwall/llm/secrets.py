@@ -62,12 +62,21 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}", least=16),
 )
 
+#: A line break, also one written as an escape sequence, and the spaces around it.
+_BREAK = r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+"
+#: A header of a key, such as the cipher it is locked with.
+_KEY_HEADER = r"[A-Z][A-Za-z]*-[A-Za-z-]+:[^\r\n\\]*+"
+#: A whole line of base64, or a run too long for a word.
+_KEY_LINE = r"""(?:[A-Za-z0-9+/=]{40,}+|[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\"']|\Z)))"""
+
 #: Formats that well-known services give their keys.
 SERVICE_RULES = (
-    # The whole key, or only its first line where the last one is missing.
+    # Up to the last line of the key or, where that is missing, over all lines that look like one.
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)?",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+        rf"|(?:{_BREAK}{_KEY_HEADER})*+(?:(?:{_BREAK}){{1,2}}{_KEY_LINE}(?:{_BREAK}{_KEY_LINE})*+)?)",
     ),
     SecretRule("git_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
