@@ -9,12 +9,28 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pitwall.llm import bpe, language, mixing, quality, secrets, simhash, substrings, toxicity
+from pitwall.llm import (
+    bpe,
+    divergence,
+    language,
+    mixing,
+    nearest,
+    quality,
+    secrets,
+    simhash,
+    substrings,
+    toxicity,
+    whitening,
+)
 from pitwall.llm.tables import documents, labels
+from pitwall.llm.vectors import embeddings
 
 #: A document is called toxic from this score on.
 TOXIC_SCORE = 0.3
 
+#: Neighbours are searched for one embedding in this many.
+SEARCH_EVERY = 50
+
 
 def _remainder(parts: int) -> Column:
     """Which part of a hash split a document belongs to."""
@@ -91,3 +107,18 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each fiftieth one, by inner product."""
+    return nearest.nearest_vectors(embeddings(spark, source_dir), SEARCH_EVERY)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding in its eight leading principal components, whitened."""
+    return whitening.whitened_vectors(embeddings(spark, source_dir))
+
+
+def sources_compared(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return divergence.source_divergence(documents(spark, source_dir))
