@@ -91,8 +91,9 @@ def _thresholds(sized: DataFrame, weights: DataFrame | None, most_copies: int) -
     return bounds
 
 
-def _copies(place: Column) -> Column:
-    return (F.col("b.whole") + (place < F.col("b.prefix")).cast("int")).cast("int")
+def _copies(place: Column, most: int) -> Column:
+    """Copies of a document; without the limit, empty texts before the first words would get one too many."""
+    return F.least(F.col("b.whole") + (place < F.col("b.prefix")).cast("int"), F.lit(most)).cast("int")
 
 
 def mix_plan(docs: DataFrame, weights: DataFrame | None = None, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -112,7 +113,7 @@ def mix_plan(docs: DataFrame, weights: DataFrame | None = None, most_copies: int
     return (
         sized.alias("d")
         .join(bounds.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")))
-        .select("doc_id", "size", "d.source", "source_size", "target", _copies(F.col("d.hash")).alias("copies"))
+        .select("doc_id", "size", "d.source", "source_size", "target", _copies(F.col("d.hash"), most_copies).alias("copies"))
     )
 
 
@@ -161,5 +162,5 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None, most_copies
     sized = kept(docs.select("source", size, _hash("doc_id", "text").alias("hash")), "mix-sizes")
     bounds = _thresholds(sized, weights, most_copies)
     mixed = docs.alias("d").join(bounds.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")))
-    copies = _copies(_hash("d.doc_id", "d.text"))
-    return mixed.select("d.*", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("_copy")).drop("_copy")
+    copies = _copies(_hash("d.doc_id", "d.text"), most_copies)
+    return mixed.select(F.explode(F.array_repeat(F.struct("d.*"), copies)).alias("document")).select("document.*")

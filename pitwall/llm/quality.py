@@ -61,7 +61,6 @@ def measured(docs: DataFrame) -> DataFrame:
     not be there before.  A null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
-    trimmed = F.regexp_replace(text, f"^{SPACE}|{SPACE}$", "")
     size = F.size("_words")
     windows = F.arrays_zip(*(F.slice("_words", i + 1, size - (PHRASE_WORDS - 1)) for i in range(PHRASE_WORDS)))
     phrases = F.when(size >= PHRASE_WORDS, F.transform(windows, lambda w: F.xxhash64(w))).otherwise(
@@ -70,7 +69,7 @@ def measured(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (
         docs.withColumns({
-            "_words": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE)),
+            "_words": F.filter(F.split(text, SPACE), lambda word: word != ""),
             "_lines": lines,
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
             "n_capitals": F.regexp_count(text, F.lit("[A-Z]")).cast("long"),

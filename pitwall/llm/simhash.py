@@ -276,10 +276,14 @@ def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: i
     A null doc_id comes after all others.  Rows are told apart by doc_id and
     text, so that each group keeps one even where ids are missing or repeated.
     """
-    keys = ("_missing", "_id", "_text")
-    numbered = docs.withColumns(
-        {"_missing": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text")}
+    keys = ("missing", "id", "version")
+    numbered = docs.select(
+        F.struct("*").alias("document"),
+        "text",
+        F.col("doc_id").isNull().alias("missing"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("version"),
     )
     prints = kept(fingerprints(numbered, words, keys), "fingerprints")
     _, roots = _members(prints, F.struct(*keys), most)
-    return numbered.join(roots.select("first.*"), [*keys]).dropDuplicates([*keys]).select(docs.columns)
+    return numbered.join(roots.select("first.*"), [*keys]).dropDuplicates([*keys]).select("document.*")

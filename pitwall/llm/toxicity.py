@@ -28,6 +28,9 @@ LEAST_DOCUMENTS = 5
 #: enough that chance yields none among all words of a language.
 LEAST_EXCESS = 5.0
 
+#: Toxic share of the texts where neither the caller nor clean labels tell it.
+USUAL_PRIOR = 0.05
+
 #: Letters and digits of any script; capitals count as small letters.
 _IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -131,14 +134,22 @@ def _word_sets(docs: DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(w.as_py(), dtype=np.uint64) for w in found.column(0)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS, prior: float | None = None
+) -> ToxicityModel:
     """Train on ``documents`` toxic and as many unlabelled rows of ``docs`` at most.
 
-    ``labels`` has doc_id and toxic (1 confirmed; 0 only tells the class
-    prior; null is ignored).  Only the texts are features.
+    ``labels`` has doc_id and toxic (1 confirmed, 0 clean, null ignored).
+    ``prior`` is the toxic share of ``docs``, above 0 and below 1.  If it is not
+    given, clean labels tell it; without any it is ``USUAL_PRIOR``.  Clean labels
+    have no other use.  Only the texts are features.
     """
+    if prior is not None and not 0 < prior < 1:
+        raise ValueError("the class prior lies between 0 and 1")
     known = labels.where("toxic in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
-    prior, toxic = known.agg(F.avg("toxic"), F.sum("toxic")).first()
+    labelled, toxic = known.agg(F.avg("toxic"), F.sum("toxic")).first()
+    if prior is None:
+        prior = USUAL_PRIOR if labelled == 1 else labelled
 
     def some(ids: DataFrame, rows: int) -> DataFrame:
         low = ids.select("doc_id").where(low_hash(F.lit(rows), documents))
