@@ -52,6 +52,47 @@ def fastest_pit_stops(pit_stops: DataFrame, races: DataFrame, per_season: int =
     )
 
 
+def pit_lane_crowding(pit_stops: DataFrame) -> DataFrame:
+    """Most cars in the pit lane at once, when first, and for how long, per race.
+
+    Each driver's overlapping stops are cut to the time not covered before, so
+    that the driver counts once.  Then every arrival adds a car and every
+    departure takes one off; the running sum over a race's moments is the
+    number of cars.  Both windows hold the stops of one race at most.
+    """
+    part = lambda place: F.split(F.trim("pits_time"), ":")[place].cast("bigint")
+    clock = F.when(
+        F.trim("pits_time").rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"), 1000 * (3600 * part(0) + 60 * part(1) + part(2))
+    )
+    stays = (
+        pit_stops.select(
+            F.col("pits_raceId").alias("raceId"),
+            F.col("pits_driverId").alias("driverId"),
+            clock.alias("arrived"),
+            (clock + duration_ms("pits_duration")).alias("left"),
+        )
+        .where("raceId IS NOT NULL AND driverId IS NOT NULL AND left > arrived")
+        .distinct()
+    )
+    earlier = Window.partitionBy("raceId", "driverId").orderBy("arrived", "left").rowsBetween(Window.unboundedPreceding, -1)
+    moments = (
+        stays.withColumn("arrived", F.greatest("arrived", F.max("left").over(earlier)))
+        .where("left > arrived")
+        .select("raceId", F.explode(F.expr("map(arrived, 1L, left, -1L)")).alias("at", "change"))
+        .groupBy("raceId", "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    race = Window.partitionBy("raceId").orderBy("at")
+    return (
+        moments.select("raceId", "at", F.sum("change").over(race).alias("cars"), F.lead("at").over(race).alias("until"))
+        .groupBy("raceId", "cars")
+        .agg(F.min("at").alias("first_ms"), F.sum(F.col("until") - F.col("at")).alias("crowded_ms"))
+        .groupBy("raceId")
+        .agg(F.max(F.struct("cars", "first_ms", "crowded_ms")).alias("most"))
+        .select("raceId", "most.*")
+    )
+
+
 def pit_stop_position_change(pit_stops: DataFrame, laps: DataFrame) -> DataFrame:
     """Track position on the lap before and after each stop, and the places lost."""
     positions = lap_table(laps).where(F.col("position").isNotNull()).select("raceId", "driverId", "lap", "position")
@@ -89,6 +130,11 @@ def pit_stop_position_change_from_source(spark: SparkSession, source_dir: str) -
     return pit_stop_position_change(cleaned(spark, source_dir, "pit_stops"), cleaned(spark, source_dir, "lap_times"))
 
 
+def pit_lane_crowding_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most crowded moment in the pit lane of every race."""
+    return pit_lane_crowding(cleaned(spark, source_dir, "pit_stops"))
+
+
 # Reference SQL (DuckDB dialect) over the source tables.
 _SEC_RX = r"^\s*(\d+)\.(\d{3})\s*$"
 _MIN_RX = r"^\s*(\d+):(\d{2})\.(\d{3})\s*$"
@@ -135,3 +181,17 @@ PIT_STOP_POSITION_CHANGE_SQL = (
     "LEFT JOIN pos b ON b.raceId = st.raceId AND b.driverId = st.driverId AND b.lap = st.lap - 1 "
     "LEFT JOIN pos a ON a.raceId = st.raceId AND a.driverId = st.driverId AND a.lap = st.lap + 1"
 )
+
+PIT_LANE_CROWDING_SQL = (
+    "WITH p AS (SELECT pits_raceId AS raceId, pits_driverId AS driverId, string_split(trim(pits_time), ':') AS t, "
+    f"{_duration_sql('pits_duration')} AS ms FROM {cleaned_sql('pit_stops')} x "
+    "WHERE regexp_full_match(trim(pits_time), '[0-9]{2}:[0-9]{2}:[0-9]{2}')), "
+    "s AS (SELECT raceId, driverId, 1000 * (3600 * t[1]::BIGINT + 60 * t[2]::BIGINT + t[3]::BIGINT) AS a, a + ms AS b "
+    "FROM p WHERE ms > 0 AND raceId IS NOT NULL AND driverId IS NOT NULL), "
+    "m AS (SELECT raceId, a AS moment FROM s UNION SELECT raceId, b FROM s), "
+    "g AS (SELECT *, lead(moment) OVER (PARTITION BY raceId ORDER BY moment) AS until FROM m), "
+    "c AS (SELECT g.raceId, moment, until, count(DISTINCT driverId) AS cars FROM g "
+    "JOIN s ON s.raceId = g.raceId AND a <= moment AND b > moment GROUP BY 1, 2, 3) "
+    "SELECT raceId, cars, min(moment) AS first_ms, sum(until - moment)::BIGINT AS crowded_ms FROM c "
+    "WHERE cars = (SELECT max(cars) FROM c d WHERE d.raceId = c.raceId) GROUP BY 1, 2"
+)

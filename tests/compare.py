@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "circuits", "constructors", "status", "drivers", "races", "results", "sprint_results",
     "qualifying", "lap_times", "pit_stops", "driver_standings", "constructor_standings",
+    "driver_changes", "result_changes", "sprint_laps",
 )
 
 

@@ -5,7 +5,19 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, data_dir, duck_views
 
-from pitwall.plans import championship, cleaning, drivers, laps, pits, quality, refined, safety
+from pitwall.plans import (
+    championship,
+    cleaning,
+    clustering,
+    drivers,
+    laps,
+    maintained,
+    people,
+    pits,
+    quality,
+    refined,
+    safety,
+)
 from pitwall.streaming import jobs as streams
 
 CASES = {
@@ -36,6 +48,11 @@ CASES = {
     "circuit_lap_record": (laps.circuit_lap_record_from_source, laps.CIRCUIT_LAP_RECORD_SQL),
     "fastest_pit_stops": (pits.fastest_pit_stops_from_source, pits.FASTEST_PIT_STOPS_SQL),
     "pit_stop_position_change": (pits.pit_stop_position_change_from_source, pits.PIT_STOP_POSITION_CHANGE_SQL),
+    "pit_lane_crowding": (pits.pit_lane_crowding_from_source, pits.PIT_LANE_CROWDING_SQL),
+    "driver_row_history": (people.driver_row_history_from_source, people.DRIVER_ROW_HISTORY_SQL),
+    "maintained_crash_counts": (
+        maintained.maintained_crash_counts_from_source, maintained.MAINTAINED_CRASH_COUNTS_SQL),
+    "clustered_lap_table": (clustering.clustered_lap_table_from_source, clustering.CLUSTERED_LAP_TABLE_SQL),
     "referential_integrity_report": (
         quality.referential_integrity_report_from_source, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     "duplicate_key_report": (quality.duplicate_key_report_from_source, quality.DUPLICATE_KEY_REPORT_SQL),
