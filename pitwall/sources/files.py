@@ -67,24 +67,35 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
-#: Size to aim at for a CSV file, and what a field of exported text takes about.
+#: Largest size to aim at for a CSV file, and what a field of exported text takes about.
 CSV_FILE_BYTES, CSV_FIELD_BYTES = 128 << 20, 8
 
+#: Fewest rows worth a file of their own.
+CSV_FILE_ROWS = 50_000
 
-def rows_per_csv_file(columns: int) -> int:
-    """Bounded files keep the multi-line reader parallel, which has one split per file."""
-    return CSV_FILE_BYTES // (CSV_FIELD_BYTES * max(1, columns))
+
+def rows_per_csv_file(columns: int, rows: int | None = None, cores: int = 1) -> int:
+    """Bounded files keep the multi-line reader parallel, which has one split per file.
+
+    A table of a known number of ``rows`` that would fill fewer files than there
+    are ``cores`` is divided among them.
+    """
+    most = CSV_FILE_BYTES // (CSV_FIELD_BYTES * max(1, columns))
+    return most if rows is None else min(most, max(CSV_FILE_ROWS, -(-rows // cores)))
 
 
 def csv_sink(df: DataFrame, path: str) -> int:
     """Replace a CSV dataset in full; returns the data rows written.
 
     The count is observed during the write itself, so the data is not read
-    twice.
+    twice.  Only files are asked for their rows before, which they keep in their
+    footers; a database is not.
     """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    rows = rows_per_csv_file(len(df.columns), df.count() if df.inputFiles() else None, cores)
     seen = Observation("csv_rows")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
-        **CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_csv_file(len(df.columns))
+        **CSV_WRITE_OPTIONS, maxRecordsPerFile=rows
     ).csv(path)
     return int(seen.get["rows"])
 

@@ -9,7 +9,7 @@ from compare import data_dir
 
 from pitwall.operators.specs import SOURCE_TABLES, SPECS, clean_table
 from pitwall.plans import zones
-from pitwall.sources.files import csv_scan, csv_sink, read_source
+from pitwall.sources.files import csv_scan, csv_sink, read_source, rows_per_csv_file
 from pitwall.sources.jdbc import FolderDatabase, ParquetTable, jdbc_sink
 
 # Made-up values for the test, chosen to break naive CSV handling.
@@ -88,3 +88,10 @@ def test_jdbc_url_with_password_is_refused(spark):
     # A made-up connection string, used only to check that it is refused.
     with pytest.raises(ValueError):
         jdbc_sink(df, "jdbc:example://host/db;user=u;password=secret", "t", {})
+
+
+def test_csv_files_are_bounded_and_share_small_tables_among_the_cores():
+    bounded = rows_per_csv_file(6)
+    assert rows_per_csv_file(6, 10**12, 8) == bounded
+    assert rows_per_csv_file(6, 1_200_000, 8) == 150_000
+    assert rows_per_csv_file(6, 10, 8) == 50_000
