@@ -1,30 +1,27 @@
 """Crash counts of drivers and circuits, kept current from the log of changed results.
 
-A folder holds the current results, the counts and what each batch changed.
-Results and counts lie in hash buckets, each at its own version.  A batch reads
-and rewrites only the buckets it touches, writes them under new names, and then
-records them in one small ledger file.  Only what the ledger lists is ever
-read, so a stop at any moment leaves the state before the batch in force, and
-the batch can be run again.
+A folder holds the current results, the counts and what each batch changed, in
+hash buckets.  A batch reads and rewrites only the buckets it touches and puts
+all of them in force at once, so a stop at any moment leaves the state before the
+batch, and the batch can be run again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.safety import CRASH_STATUSES, is_in
 from pitwall.session import new_run_folder
 from pitwall.sources.files import read_source
+from pitwall.sources.versions import VersionedTables, next_version
 
 BUCKETS = 16
 
 RESULT_SCHEMA = "resultId bigint, changeId bigint, op string, raceId bigint, driverId bigint, statusId bigint"
 COUNT_SCHEMA = "subject string, id bigint, entries bigint, crashes bigint"
-LEDGER_SCHEMA = "kind string, bucket int, version int, batch bigint"
 
 
 class CrashCounts:
@@ -38,41 +35,11 @@ class CrashCounts:
         crash_statuses: Sequence[str] = CRASH_STATUSES,
         buckets: int = BUCKETS,
     ):
-        self.spark, self.root, self.buckets = races.sparkSession, root.rstrip("/"), buckets
+        self.spark, self.root = races.sparkSession, root.rstrip("/")
+        self.tables = VersionedTables(self.spark, self.root, buckets)
         self.circuits = races.groupBy("raceId").agg(F.min("circuitId").alias("circuitId"))
         self.crashes = status.where(is_in("status", crash_statuses)).select("statusId", F.lit(1).alias("crash")).distinct()
 
-    def _ledger(self) -> list:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger").collect()
-        except AnalysisException:
-            return []
-
-    def _bucket(self, *keys: str) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
-
-    def _read(self, ledger: list, kind: str, schema: str, buckets: set[int] | None = None) -> DataFrame:
-        """The latest version of the buckets, or of those given."""
-        latest: dict[int, int] = {}
-        for row in ledger:
-            if row["kind"] == kind and (buckets is None or row["bucket"] in buckets):
-                latest[row["bucket"]] = max(row["version"], latest.get(row["bucket"], 0))
-        paths = [f"{self.root}/{kind}/version={v}/bucket={b}" for b, v in sorted(latest.items())]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, kind: str, version: int, *keys: str) -> set[int]:
-        path = f"{self.root}/{kind}/version={version}"
-        rows.withColumn("bucket", self._bucket(*keys)).hint("rebalance", "bucket").write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(path)
-        return self._touched(self.spark.read.schema("bucket int").parquet(path), F.col("bucket"))
-
-    @staticmethod
-    def _touched(rows: DataFrame, bucket: Column) -> set[int]:
-        return {row[0] for row in rows.select(bucket).distinct().collect()}
-
     def _counted(self, results: DataFrame, sign: int) -> DataFrame:
         """What each existing result adds to the counts of its driver and its circuit."""
         known = (
@@ -89,15 +56,15 @@ class CrashCounts:
         Of each result the change with the largest id counts, whenever it is
         delivered, so repeated rows and batches alter nothing.
         """
-        ledger = self._ledger()
-        version = 1 + max((row["version"] for row in ledger), default=0)
+        ledger = self.tables.ledger()
+        version = next_version(ledger)
         columns = RESULT_SCHEMA.replace(",", "").split()[::2]
         newest = lambda rows: rows.groupBy("resultId").agg(
             F.max_by(F.struct(*columns[1:]), "changeId").alias("change")
         ).select("resultId", "change.*")
         delivered = newest(changes.select(*columns))
-        touched = self._touched(delivered, self._bucket("resultId"))
-        before = self._read(ledger, "results", RESULT_SCHEMA, touched)
+        touched = self.tables.touched(delivered, "resultId")
+        before = self.tables.read(ledger, "results", RESULT_SCHEMA, touched)
         # Both sides of a changed result, the old one taken off the counts.
         replaced = before.alias("b").join(delivered.alias("d"), "resultId").where("d.changeId > b.changeId")
         new = delivered.join(before.select("resultId", F.col("changeId").alias("known")), "resultId", "left").where(
@@ -111,33 +78,31 @@ class CrashCounts:
             .agg(F.sum("entries").alias("entries"), F.sum("crashes").alias("crashes"))
             .where("entries <> 0 OR crashes <> 0")
         )
-        written = [("results", b) for b in self._write(newest(before.unionByName(delivered)), "results", version, "resultId")]
+        written = self.tables.write(newest(before.unionByName(delivered)), "results", version, "resultId")
 
         differences.write.mode("overwrite").parquet(f"{self.root}/differences/version={version}")
         differences = self.spark.read.schema(COUNT_SCHEMA).parquet(f"{self.root}/differences/version={version}")
-        touched = self._touched(differences, self._bucket("subject", "id"))
+        touched = self.tables.touched(differences, "subject", "id")
         counts = (
-            self._read(ledger, "counts", COUNT_SCHEMA, touched)
+            self.tables.read(ledger, "counts", COUNT_SCHEMA, touched)
             .withColumn("changed", F.lit(False))
             .unionByName(differences.withColumn("changed", F.lit(True)))
             .groupBy("subject", "id")
             .agg(F.sum("entries").alias("entries"), F.sum("crashes").alias("crashes"), F.bool_or("changed").alias("changed"))
         )
-        written += [("counts", b) for b in self._write(counts, "counts", version, "subject", "id")]
-        self.spark.createDataFrame([(kind, b, version, batch) for kind, b in written], LEDGER_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/ledger")
+        written += self.tables.write(counts, "counts", version, "subject", "id")
+        self.tables.commit(version, batch, written)
 
     def current(self) -> DataFrame:
         """subject, id, entries and crashes after all batches so far."""
-        return self._read(self._ledger(), "counts", COUNT_SCHEMA)
+        return self.tables.read(self.tables.ledger(), "counts", COUNT_SCHEMA)
 
     def history(self) -> DataFrame:
         """The counts that each batch changed, as they were after it."""
-        written = [row for row in self._ledger() if row["kind"] == "counts"]
+        written = self.tables.commits("counts")
         if not written:
             return self.spark.createDataFrame([], f"batch bigint, {COUNT_SCHEMA}")
-        paths = [f"{self.root}/counts/version={row['version']}/bucket={row['bucket']}" for row in written]
+        paths = [self.tables.path("counts", row["version"], row["bucket"]) for row in written]
         batches = self.spark.createDataFrame(sorted({(row["version"], row["batch"]) for row in written}), "version int, batch bigint")
         return (
             self.spark.read.schema(f"{COUNT_SCHEMA}, changed boolean, version int, bucket int")

@@ -15,13 +15,15 @@ so a stopped job restarts where it left off:
   status and circuit tables, and keeps running entries and crashes per
   circuit.
 
-The running-aggregate jobs publish their whole current table on every
-micro-batch (complete mode, replacing the output), which is idempotent under
-replay; their state holds one row per car or circuit, not per lap.
+The running-aggregate jobs publish what each micro-batch changed as a new
+version of the hash buckets it falls in.  Read their tables with ``published``:
+it finds a whole table at any moment, also during a micro-batch.  Their state
+holds one row per car or circuit, not per lap.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.specs import LAP_TIMES, RESULTS, spec_projection
 from pitwall.plans.safety import CRASH_STATUSES, is_in
+from pitwall.sources.versions import VersionedTables, next_version, remove_own
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
@@ -42,13 +45,54 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str, schema) -> DataF
     )
 
 
-def _replace_with(path: str):
+#: Buckets of a published table, and versions of each that stay for readers.
+BUCKETS = 8
+KEPT_VERSIONS = 3
+
+POSITIONS = "raceId int, driverId int, last_lap int, position int"
+CIRCUIT_CRASHES = "races_circuitId int, cir_name string, entries bigint, crashes bigint"
+
+
+def _publish(path: str, checkpoint: str, schema: str, keys: Sequence[str]):
+    """Merges the changed rows of each micro-batch into the table at ``path``.
+
+    The table belongs to its checkpoint: a job that starts anew with another
+    checkpoint folder replaces the table with its first micro-batch.
+    """
+    name = f"feed-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+    own: dict[int, list[str]] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        tables = VersionedTables(batch.sparkSession, path, BUCKETS)
+        ledger = tables.ledger()
+        if any(row["table"] == name and row["batch"] >= batch_id for row in ledger):
+            return  # published before the job stopped
+        changed = batch.persist()
+        version, touched = next_version(ledger), tables.touched(changed, *keys)
+        before = tables.read(ledger, name, schema, touched)
+        both = before.withColumn("newer", F.lit(0)).unionByName(changed.withColumn("newer", F.lit(1)))
+        values = F.struct(*(c for c in changed.columns if c not in keys))
+        merged = both.groupBy(*keys).agg(F.max_by(values, "newer").alias("now")).select(*keys, "now.*")
+        written = tables.write(merged.select(*changed.columns), name, version, *keys)
+        changed.unpersist()
+        if written:
+            tables.commit(version, batch_id, written)
+            for _, bucket in written:
+                own.setdefault(bucket, []).append(tables.path(name, version, bucket))
+                if len(own[bucket]) > KEPT_VERSIONS:
+                    remove_own(batch.sparkSession, own[bucket].pop(0))
 
     return write
 
 
+def published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The whole table at ``path`` as of the last finished micro-batch."""
+    tables = VersionedTables(spark, path, BUCKETS)
+    ledger = tables.ledger()
+    name = max(ledger, key=lambda row: row["version"])["table"] if ledger else ""
+    return tables.read(ledger, name, schema)
+
+
 def lap_ingest(laps: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Clean lap rows from a stream and append each distinct row once to ``table_path``."""
     cleaned = laps.select(*spec_projection(laps, LAP_TIMES)).dropDuplicates()
@@ -79,8 +123,8 @@ def race_positions(laps: DataFrame, table_path: str, checkpoint: str, available_
         (-F.col("last.neg_position")).cast("int").alias("position"),
     )
     writer = (
-        out.writeStream.outputMode("complete")
-        .foreachBatch(_replace_with(table_path))
+        out.writeStream.outputMode("update")
+        .foreachBatch(_publish(table_path, checkpoint, POSITIONS, ["raceId", "driverId"]))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -111,8 +155,8 @@ def circuit_crash_counts(
         F.count(F.lit(1)).alias("entries"), F.count_if(is_in("status", crash_statuses)).alias("crashes")
     )
     writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_replace_with(table_path))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_publish(table_path, checkpoint, CIRCUIT_CRASHES, ["races_circuitId", "cir_name"]))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.plans.cleaning import CLEAN_LAP_TIMES_SQL, cleaned, cleaned_sql
 from pitwall.session import new_run_folder
 from pitwall.sources.files import read_source
-from pitwall.streaming.feeds import circuit_crash_counts, lap_ingest, race_positions
+from pitwall.streaming.feeds import (
+    CIRCUIT_CRASHES,
+    POSITIONS,
+    circuit_crash_counts,
+    lap_ingest,
+    published,
+    race_positions,
+)
 
 
 def _feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -27,7 +34,7 @@ def live_race_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the lap table into running positions; return the final table."""
     run = new_run_folder(spark, "positions-stream")
     race_positions(_feed(spark, source_dir, "lap_times"), f"{run}/positions", f"{run}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/positions")
+    return published(spark, f"{run}/positions", POSITIONS)
 
 
 def streaming_circuit_crash_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,7 +48,7 @@ def streaming_circuit_crash_counts(spark: SparkSession, source_dir: str) -> Data
         f"{run}/circuit_crashes",
         f"{run}/_checkpoint",
     ).awaitTermination()
-    return spark.read.parquet(f"{run}/circuit_crashes")
+    return published(spark, f"{run}/circuit_crashes", CIRCUIT_CRASHES)
 
 
 # Reference SQL (DuckDB dialect) over the source tables: the final state of each stream.

@@ -35,8 +35,8 @@ def test_counts_survive_a_stop_and_repeated_batches(spark, batches, tmp_path, mo
     counts.apply(*batches[0])
     with monkeypatch.context() as stop:
         # The job ends after the results of the second batch are written.
-        real = maintained.CrashCounts._write
-        stop.setattr(maintained.CrashCounts, "_write", lambda self, rows, kind, *more: real(self, rows, kind, *more) if kind == "results" else 1 / 0)
+        real = maintained.VersionedTables.write
+        stop.setattr(maintained.VersionedTables, "write", lambda self, rows, kind, *more: real(self, rows, kind, *more) if kind == "results" else 1 / 0)
         with pytest.raises(ZeroDivisionError):
             counts.apply(*batches[1])
     counts = kept_counts(spark, tmp_path / "stopped")

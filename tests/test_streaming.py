@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pitwall.operators.specs import LAP_TIMES, RESULTS, clean_table
 from pitwall.plans.cleaning import cleaned
 from pitwall.sources.files import read_source
-from pitwall.streaming.feeds import circuit_crash_counts, lap_ingest, race_positions, read_feed
+from pitwall.streaming import feeds
+from pitwall.streaming.feeds import circuit_crash_counts, lap_ingest, published, race_positions, read_feed
 
 
 def _rows(df):
@@ -52,7 +53,7 @@ def test_race_positions_match_batch_definition(spark):
         .groupBy("lapt_raceId", "lapt_driverId", "last_lap")
         .agg(F.min("lapt_position").alias("position"))
     )
-    assert _rows(spark.read.parquet(f"{run}/pos")) == _rows(want)
+    assert _rows(published(spark, f"{run}/pos", feeds.POSITIONS)) == _rows(want)
 
 
 def test_circuit_crash_counts_do_not_double_count_on_restart(spark):
@@ -75,4 +76,28 @@ def test_circuit_crash_counts_do_not_double_count_on_restart(spark):
     want = joined.groupBy("races_circuitId", "cir_name").agg(
         F.count(F.lit(1)).alias("entries"), F.count_if(F.col("status").isin("Accident", "Collision")).alias("crashes")
     )
-    assert _rows(spark.read.parquet(f"{run}/c")) == _rows(want)
+    assert _rows(published(spark, f"{run}/c", feeds.CIRCUIT_CRASHES)) == _rows(want)
+
+
+def test_readers_find_a_whole_table_during_a_micro_batch(spark, tmp_path, monkeypatch):
+    path, rows = str(tmp_path / "pos"), lambda *r: spark.createDataFrame(r, feeds.POSITIONS)
+    seen = []
+    read = lambda: sorted(map(tuple, published(spark, path, feeds.POSITIONS).collect()), key=str)
+    real = feeds.VersionedTables.commit
+    monkeypatch.setattr(feeds.VersionedTables, "commit", lambda *args: (seen.append(read()), real(*args)))
+    publish = feeds._publish(path, "checkpoint", feeds.POSITIONS, ["raceId", "driverId"])
+    assert read() == []
+    publish(rows((1, 1, 5, 2), (1, 2, 5, 1), (None, 2, 1, None)), 0)
+    publish(rows((1, 1, 6, 1)), 1)
+    publish(rows((1, 1, 6, 9)), 1)  # the same micro-batch again, after a stop
+    after_one = [(1, 1, 5, 2), (1, 2, 5, 1), (None, 2, 1, None)]
+    assert seen == [[], after_one]
+    assert read() == [(1, 1, 6, 1), *after_one[1:]]
+    for lap in range(7, 15):
+        publish(rows((1, 1, lap, 1)), lap)
+    assert read() == [(1, 1, 14, 1), *after_one[1:]]
+    # Old versions of a bucket go, apart from the last few.
+    assert max(len(list(tmp_path.glob(f"pos/feed-*/version=*/bucket={b}"))) for b in range(feeds.BUCKETS)) == feeds.KEPT_VERSIONS
+    # Another checkpoint starts the table anew.
+    feeds._publish(path, "other", feeds.POSITIONS, ["raceId", "driverId"])(rows((3, 3, 1, 1)), 0)
+    assert read() == [(3, 3, 1, 1)]
