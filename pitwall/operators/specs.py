@@ -58,24 +58,26 @@ class TableSpec:
         return seen
 
 
-def _fields(prefix: str, spec: str) -> tuple[Field, ...]:
-    """Fields from ``"raw:kind raw:kind ..."``, output name = prefix + raw name."""
-    out = []
-    for item in spec.split():
-        raw, _, kind = item.partition(":")
-        out.append(Field(prefix + raw, raw, kind or "text"))
-    return tuple(out)
-
-
 CIRCUITS = TableSpec(
     "circuits",
-    _fields("cir_", "circuitId:int name location country"),
+    (
+        Field("cir_circuitId", "circuitId", "int"),
+        Field("cir_name", "name"),
+        Field("cir_location", "location"),
+        Field("cir_country", "country"),
+    ),
     drops=("url", "lat", "lng", "alt", "circuitRef"),
 )
 
 CONSTRUCTOR_RESULTS = TableSpec(
     "constructor_results",
-    _fields("constRes_", "constructorResultsId:int raceId:int constructorId:int points:float status"),
+    (
+        Field("constRes_constructorResultsId", "constructorResultsId", "int"),
+        Field("constRes_raceId", "raceId", "int"),
+        Field("constRes_constructorId", "constructorId", "int"),
+        Field("constRes_points", "points", "float"),
+        Field("constRes_status", "status"),
+    ),
 )
 
 CONSTRUCTOR_STANDINGS = TableSpec(
@@ -94,32 +96,61 @@ CONSTRUCTOR_STANDINGS = TableSpec(
 
 CONSTRUCTORS = TableSpec(
     "constructors",
-    _fields("const_", "constructorId:int name nationality"),
+    (
+        Field("const_constructorId", "constructorId", "int"),
+        Field("const_name", "name"),
+        Field("const_nationality", "nationality"),
+    ),
     drops=("url", "constructorRef"),
 )
 
 DRIVER_STANDINGS = TableSpec(
     "driver_standings",
-    _fields("drivSt_", "driverStandingsId:int raceId:int driverId:int points:float position:int wins:int"),
+    (
+        Field("drivSt_driverStandingsId", "driverStandingsId", "int"),
+        Field("drivSt_raceId", "raceId", "int"),
+        Field("drivSt_driverId", "driverId", "int"),
+        Field("drivSt_points", "points", "float"),
+        Field("drivSt_position", "position", "int"),
+        Field("drivSt_wins", "wins", "int"),
+    ),
     drops=("positionText",),
 )
 
 DRIVERS = TableSpec(
     "drivers",
-    _fields("driv_", "driverId:int forename surname nationality"),
+    (
+        Field("driv_driverId", "driverId", "int"),
+        Field("driv_forename", "forename"),
+        Field("driv_surname", "surname"),
+        Field("driv_nationality", "nationality"),
+    ),
     drops=("url", "number", "code", "driverRef", "dob"),
     dedup=False,
 )
 
 LAP_TIMES = TableSpec(
     "lap_times",
-    _fields("lapt_", "raceId:int driverId:int lap:int position:int time"),
+    (
+        Field("lapt_raceId", "raceId", "int"),
+        Field("lapt_driverId", "driverId", "int"),
+        Field("lapt_lap", "lap", "int"),
+        Field("lapt_position", "position", "int"),
+        Field("lapt_time", "time"),
+    ),
     drops=("milliseconds",),
 )
 
 PIT_STOPS = TableSpec(
     "pit_stops",
-    _fields("pits_", "raceId:int driverId:int stop:int lap:int time duration"),
+    (
+        Field("pits_raceId", "raceId", "int"),
+        Field("pits_driverId", "driverId", "int"),
+        Field("pits_stop", "stop", "int"),
+        Field("pits_lap", "lap", "int"),
+        Field("pits_time", "time"),
+        Field("pits_duration", "duration"),
+    ),
     drops=("milliseconds",),
 )
 
@@ -147,7 +178,15 @@ STATUS = TableSpec(
 
 RACES = TableSpec(
     "races",
-    _fields("races_", "raceId:int year:int round:int circuitId:int name date time"),
+    (
+        Field("races_raceId", "raceId", "int"),
+        Field("races_year", "year", "int"),
+        Field("races_round", "round", "int"),
+        Field("races_circuitId", "circuitId", "int"),
+        Field("races_name", "name"),
+        Field("races_date", "date"),
+        Field("races_time", "time"),
+    ),
     drops=(
         "url",
         "fp1_date", "fp1_time", "fp2_date", "fp2_time", "fp3_date", "fp3_time",
@@ -157,11 +196,22 @@ RACES = TableSpec(
 
 RESULTS = TableSpec(
     "results",
-    _fields(
-        "res_",
-        "resultId:int raceId:int driverId:int constructorId:int grid:int positionOrder:int "
-        "points:float laps:int time:fill milliseconds:int fastestLap:int rank:int "
-        "fastestLapTime:fill fastestLapSpeed statusId:int",
+    (
+        Field("res_resultId", "resultId", "int"),
+        Field("res_raceId", "raceId", "int"),
+        Field("res_driverId", "driverId", "int"),
+        Field("res_constructorId", "constructorId", "int"),
+        Field("res_grid", "grid", "int"),
+        Field("res_positionOrder", "positionOrder", "int"),
+        Field("res_points", "points", "float"),
+        Field("res_laps", "laps", "int"),
+        Field("res_time", "time", "fill"),
+        Field("res_milliseconds", "milliseconds", "int"),
+        Field("res_fastestLap", "fastestLap", "int"),
+        Field("res_rank", "rank", "int"),
+        Field("res_fastestLapTime", "fastestLapTime", "fill"),
+        Field("res_fastestLapSpeed", "fastestLapSpeed"),
+        Field("res_statusId", "statusId", "int"),
     ),
     drops=("number", "position", "positionText"),
 )
@@ -169,11 +219,21 @@ RESULTS = TableSpec(
 SPRINT_RESULTS = TableSpec(
     "sprint_results",
     (
-        *_fields(
-            "",
-            "resultId raceId driverId:int constructorId:int grid:int position:int points:float "
-            "laps:int time milliseconds:int fastestLap:int fastestLapTime statusId:int",
-        ),
+        *(
+        Field("resultId", "resultId"),
+        Field("raceId", "raceId"),
+        Field("driverId", "driverId", "int"),
+        Field("constructorId", "constructorId", "int"),
+        Field("grid", "grid", "int"),
+        Field("position", "position", "int"),
+        Field("points", "points", "float"),
+        Field("laps", "laps", "int"),
+        Field("time", "time"),
+        Field("milliseconds", "milliseconds", "int"),
+        Field("fastestLap", "fastestLap", "int"),
+        Field("fastestLapTime", "fastestLapTime"),
+        Field("statusId", "statusId", "int"),
+    ),
         # Part of the trusted sprint schema: raceId under the int cast; not a key.
         Field("resultsId", "raceId", "int"),
     ),

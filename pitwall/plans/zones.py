@@ -27,8 +27,11 @@ from pitwall.sources.jdbc import FolderDatabase, ParquetTable
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
-#: Lists the tables of a database by the standard catalogue.
-TABLE_LIST = "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE'"
+#: Lists the tables of a database by the standard catalogue, without its own system tables.
+TABLE_LIST = (
+    "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE' "
+    "AND lower(table_schema) NOT IN ('information_schema', 'pg_catalog', 'sys', 'mysql', 'performance_schema')"
+)
 
 #: Integer column by whose ranges a large table is read over several connections.
 RANGE_COLUMNS = {
@@ -48,20 +51,22 @@ def _parallel(fn, items: list, workers: int) -> list:
         return list(pool.map(fn, items))
 
 
-def _names(manifest: DataFrame | Iterable[str] | None) -> list[str]:
-    """Distinct lower-case table names from a manifest; only names reach the driver."""
+def _names(manifest: DataFrame | Iterable[str] | None) -> dict[str, str]:
+    """Each listed table in lower case, with the spelling by which the database knows it.
+
+    Only names reach the driver.
+    """
     if manifest is None:
         raw = list(SOURCE_TABLES)
     elif isinstance(manifest, DataFrame):
-        column = manifest.columns[0]
-        raw = [r[0] for r in manifest.select(F.lower(F.trim(F.col(column)))).distinct().collect()]
+        raw = [r[0] for r in manifest.select(F.trim(F.col(manifest.columns[0]))).distinct().collect()]
     else:
-        raw = [n.strip().lower() for n in manifest]
-    seen: list[str] = []
+        raw = [n.strip() for n in manifest]
+    names: dict[str, str] = {}
     for name in raw:
-        if name and name not in seen:
-            seen.append(name)
-    return seen
+        if name:
+            names.setdefault(name.lower(), name)
+    return names
 
 
 def jdbc_extract_to_csv(
@@ -100,16 +105,16 @@ def manifest_ingest(
     """
     names = _names(manifest)
     sources = {}
-    for name in names:
+    for name, spelling in names.items():
         try:
-            sources[name] = database.read(spark, name, RANGE_COLUMNS.get(name))
+            sources[name] = database.read(spark, spelling, RANGE_COLUMNS.get(name))
         except (AnalysisException, Py4JJavaError) as err:
             raise ValueError(f"listed table {name!r} has no source table") from err
 
     def copy(name: str) -> tuple[str, int]:
         return name, csv_sink(sources[name], raw_path(lake_root, name))
 
-    return spark.createDataFrame(_parallel(copy, names, workers), COUNTS_SCHEMA)
+    return spark.createDataFrame(_parallel(copy, list(names), workers), COUNTS_SCHEMA)
 
 
 def _raw_tables(spark: SparkSession, lake_root: str, tables: Iterable[str]) -> dict[str, DataFrame]:
@@ -174,7 +179,7 @@ def database_refresh(
     listed = _names(database.lookup(spark, table_list))
     if missing := [t for t in WIDE_SOURCES if t not in listed]:
         raise ValueError(f"the database does not list {', '.join(missing)}")
-    raw = dict(manifest_ingest(spark, database, lake_root, listed).collect())
+    raw = dict(manifest_ingest(spark, database, lake_root, listed.values()).collect())
     trusted = dict(raw_to_trusted(spark, lake_root, tables=[t for t in listed if t in SPECS]).collect())
     trusted_to_refined(spark, lake_root, warehouse, after_year)
     return spark.createDataFrame(

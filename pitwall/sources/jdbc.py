@@ -107,8 +107,9 @@ class FolderDatabase:
     """Source tables exported as ``<root>/<table>.parquet``.
 
     Range options are accepted for interface parity and ignored: Parquet
-    splits by row groups, which already reads in parallel.  ``tables`` names
-    the exported tables, which any lookup then lists.
+    splits by row groups, which already reads in parallel.  File names are in
+    lower case, however a table is asked for.  ``tables`` names the exported
+    tables, which any lookup then lists.
     """
 
     root: str
@@ -118,7 +119,7 @@ class FolderDatabase:
         return spark.createDataFrame([(t,) for t in self.tables], "table_name string")
 
     def read(self, spark: SparkSession, table: str, column=None, lower=None, upper=None, num_partitions=None):
-        return spark.read.parquet(f"{self.root.rstrip('/')}/{table}.parquet")
+        return spark.read.parquet(f"{self.root.rstrip('/')}/{table.lower()}.parquet")
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,8 @@ def test_refresh_copies_cleans_and_publishes_listed_tables(spark):
     assert got["region"] == (True, read_source(spark, source, "region").count(), None)
     laps = read_source(spark, source, "lap_times")
     assert got["lap_times"] == (True, laps.count(), clean_table(laps, SPECS["lap_times"]).count())
-    assert (database.asked["lap_times"], database.asked["status"]) == ("raceId", None)
+    # The database is asked by its own spelling.
+    assert (database.asked["LAP_TIMES"], database.asked["STATUS"]) == ("raceId", None)
     assert "races_year" in warehouse.read(spark).columns
 
 
