@@ -36,11 +36,26 @@ _IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 
+#: First two bytes of the blocks of punctuation beyond ASCII (U+2000 to U+207F,
+#: U+3000 to U+303F), whose characters take three bytes.
+_PUNCTUATION = ((0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80))
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of each text, and start and hash of each word, in one row of all texts."""
+    data, starts, _ = joined(texts, b" ")
+    in_word = data.copy()
+    for first, second in _PUNCTUATION:
+        at = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second))
+        for place in range(3):
+            in_word[at + place] = 32
+    begins, ends = word_bounds(in_word, _IN_WORD)
+    return starts, begins, span_hashes(_FOLDED[data], begins, ends)
+
+
 def word_set(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(text, word hash) of the different words of each text."""
-    data, starts, _ = joined(texts, b" ")
-    begins, ends = word_bounds(data, _IN_WORD)
-    hashes = span_hashes(_FOLDED[data], begins, ends)
+    starts, begins, hashes = _words(texts)
     rows = np.searchsorted(starts, begins, side="right") - 1
     order = np.lexsort((hashes, rows))
     rows, hashes = rows[order], hashes[order]
@@ -61,9 +76,7 @@ class ToxicityModel:
         """Probability that each text is toxic."""
         totals = np.full(len(texts), self.bias)
         if len(self.words):
-            data, starts, _ = joined(texts, b" ")
-            begins, ends = word_bounds(data, _IN_WORD)
-            hashes = span_hashes(_FOLDED[data], begins, ends)
+            starts, begins, hashes = _words(texts)
             place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
             known = np.flatnonzero(self.words[place] == hashes)
             rows = np.searchsorted(starts, begins[known], side="right") - 1

@@ -71,3 +71,11 @@ def test_toxicity_is_learnt_from_confirmed_examples_alone(documents, spark):
         assert min(scores[i] for i in range(300, 600, 10)) > max(s for i, s in scores.items() if i % 10)
     with pytest.raises(ValueError):
         toxicity.fit_toxicity(docs, labels, prior=1.0)
+
+
+def test_words_in_quotes_of_any_kind_are_the_same_words():
+    texts = ["vile words", "\u201cVile\u201d \u2018words\u2019\u2026", "\u300cvile\u300d\u3001words\u3002", "vil\u00e9 words", ""]
+    rows, hashes = toxicity.word_set([t.encode() for t in texts])
+    found = [set(hashes[rows == i].tolist()) for i in range(5)]
+    assert found[0] == found[1] == found[2] and len(found[0] & found[3]) == 1 and not found[4]
+    assert toxicity.word_set([b""])[0].size == 0
