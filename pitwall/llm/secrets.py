@@ -81,7 +81,8 @@ SERVICE_RULES = (
     SecretRule("git_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("map_key", r"AIza[A-Za-z0-9_-]{35}"),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    # Takes a whole run even where the rest is missing, so that no run is read twice.
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+(\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++)?", group=1),
     SecretRule("pay_key", r"(?:sk|rk)_live_[A-Za-z0-9]{16,}"),
 )
 ALL_RULES = BASE_RULES + SERVICE_RULES
