@@ -9,15 +9,18 @@ where ``b`` led.  A word then has one accepted path, found from left to right
 through a table of arcs; its labels are the tokens, and decoding emits them.
 
 The copies differ from what they copy by one missing arc, so the automaton is
-held as those missing arcs and not as a table of states times tokens.
+held as those missing arcs and not as a table of states times tokens.  Arcs that
+texts have used are kept in a table, and a trie of the tokens tells which arcs
+the next bytes can take.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
 
@@ -26,8 +29,33 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-#: Words whose path is remembered by one worker before it starts anew.
+#: Words whose path is remembered by one worker before it starts anew, and the
+#: characters of the longest one remembered.
 REMEMBERED_WORDS = 300_000
+LONGEST_REMEMBERED = 64
+
+#: First and last of the letters and numbers that came after Unicode 16.  The
+#: tokenizers library does not know them yet and splits them off as symbols.
+NEWEST_LETTERS = (
+    (0x558, 0x558), (0x58B, 0x58C), (0x88F, 0x88F), (0xC5C, 0xC5C), (0xCDC, 0xCDC), (0x208F, 0x208F),
+    (0x209D, 0x209F), (0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2), (0xA7D4, 0xA7D4), (0xA7DD, 0xA7DD), (0xA7E2, 0xA7E2),
+    (0xA7F1, 0xA7F1), (0xAB6C, 0xAB6D), (0x107BB, 0x107BF), (0x10940, 0x10959), (0x10EC5, 0x10EC7),
+    (0x10ED9, 0x10EEE), (0x11B0A, 0x11B0A), (0x11DB0, 0x11DDB), (0x11DE0, 0x11DE9), (0x11DF1, 0x11DF1),
+    (0x1246F, 0x1246F), (0x12475, 0x1247F), (0x12550, 0x12686), (0x16EA0, 0x16EB8), (0x16EBB, 0x16ED3),
+    (0x16FF2, 0x16FF6), (0x187F8, 0x187FF), (0x18CD6, 0x18CDA), (0x18D09, 0x18D20), (0x18D80, 0x18DF2),
+    (0x18E00, 0x19191), (0x191A0, 0x191D2), (0x1B123, 0x1B128), (0x1B168, 0x1B168), (0x1D6A6, 0x1D6A6),
+    (0x1DF1F, 0x1DF24), (0x1DF2B, 0x1DF81), (0x1DF90, 0x1DF96), (0x1DFCD, 0x1DFFF), (0x1E6C0, 0x1E6DE),
+    (0x1E6E0, 0x1E6E2), (0x1E6E4, 0x1E6E5), (0x1E6E7, 0x1E6ED), (0x1E6F0, 0x1E6F4), (0x1E6FE, 0x1E6FF),
+    (0x2B73A, 0x2B73F), (0x2B81E, 0x2B81E), (0x2CEA2, 0x2CEAD), (0x323B0, 0x33479), (0x3D000, 0x3FC3F),
+)
+
+#: Lower case of the capitals that came with Unicode 16 and later.
+NEWEST_LOWER = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
+    0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+    **{capital: capital + 0x20 for capital in range(0x10D50, 0x10D66)},
+    **{capital: capital + 0x1B for capital in range(0x16EA0, 0x16EB9)},
+}
 
 _FOREVER = 1 << 60
 
@@ -42,6 +70,21 @@ def _byte_symbols() -> dict[int, str]:
 BYTE_SYMBOLS = _byte_symbols()
 
 
+def word_finder(pattern: str) -> Callable[[str], list[str]]:
+    """Finds words as the pattern says, with the newest letters and numbers as symbols."""
+    newest = "".join(f"{chr(first)}-{chr(last)}" for first, last in NEWEST_LETTERS)
+    careful = pattern
+    for kind in (r"\p{L}", r"\p{N}"):
+        careful = careful.replace(kind, f"[{kind}--[{newest}]]")
+    usual, careful = regex.compile(pattern), regex.compile(careful, regex.V1)
+    has_newest = re.compile(f"[{newest}]").search
+
+    def find(text: str) -> list[str]:
+        return (careful if not text.isascii() and has_newest(text) else usual).findall(text)
+
+    return find
+
+
 class MergeAutomaton:
     """Deterministic automaton of the token sequences that ranked merges produce."""
 
@@ -49,7 +92,6 @@ class MergeAutomaton:
         self.missing: dict[tuple[str, str], int] = {}
         self.parts: dict[str, tuple[int, str, str]] = {}
         self._spines: dict[tuple[str, int], list[tuple[int, str]]] = {}
-        self.longest = 1
         for rank, (left, right) in enumerate(merges):
             if self.follows(left, right):
                 token = left + right
@@ -57,7 +99,6 @@ class MergeAutomaton:
                     raise ValueError(f"two merges make {token!r}")
                 self.missing[left, right] = rank
                 self.parts[token] = (rank, left, right)
-                self.longest = max(self.longest, len(token))
 
     def follows(self, before: str, token: str) -> bool:
         """Whether the state after ``before`` has the arc ``token``.
@@ -133,63 +174,95 @@ class WordTokenizer:
 
     def _prepare(self) -> None:
         self._automaton: MergeAutomaton | None = None
-        self._find_words = regex.compile(self.words).findall
         self._find_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self._labels = {i: t for t, i in (self.vocabulary | self.special).items()}
-        self._arcs: dict[tuple[str, str], bool] = {}
+        self._arcs: dict[tuple[int, int], bool] = {}
         self._words: dict[str, bytes] = {}
-        self._paths: dict[str, bytes] = {}
-
-    def _path(self, word: str) -> bytes:
+        self._pieces: dict[str, bytes] = {}
+
+    def _compile(self) -> None:
+        self._automaton = MergeAutomaton(self.merges)
+        self._find_words = word_finder(self.words)
+        byte_of = {symbol: byte for byte, symbol in BYTE_SYMBOLS.items()}
+        self._trie: dict = {}
+        self._sizes: dict[int, int] = {}
+        for token, number in self.vocabulary.items():
+            symbols = token.removesuffix(self.word_end)
+            if token in self._automaton.parts or len(symbols) == 1:
+                node = self._trie
+                for symbol in symbols:
+                    node = node.setdefault(byte_of[symbol], {})
+                # Beside its bytes, a node holds the token that ends there, within a word and at its end.
+                node[token[len(symbols) :]] = number
+                self._sizes[number] = len(symbols)
+
+    def _choices(self, word: bytes, at: int) -> list[tuple[int, int]]:
+        """(end, token) of all tokens that the bytes from ``at`` on begin with, shortest first."""
+        node, found, last = self._trie, [], len(word) - 1
+        for place in range(at, last + 1):
+            node = node.get(word[place])
+            if node is None:
+                break
+            token = node.get("" if place < last else self.word_end)
+            if token is not None:
+                found.append((place + 1, token))
+        return found
+
+    def _follows(self, before: int, token: int) -> bool:
+        allowed = self._arcs.get((before, token))
+        if allowed is None:
+            allowed = self._automaton.follows(self._labels[before], self._labels[token])
+            self._arcs[before, token] = allowed
+        return allowed
+
+    def _path(self, word: bytes) -> bytes:
         """Token ids (little-endian, 32 bits each) on the one accepted path of a word.
 
         The longest arc is tried first; a place from which no path leads to the
         end is left and not entered again.
         """
-        known = self._words.get(word)
-        if known is not None:
-            return known
-        if self._automaton is None:
-            self._automaton = MergeAutomaton(self.merges)
-            made, suffix = self._automaton.parts, self.word_end
-            self._ids = {t: i for t, i in self.vocabulary.items() if t in made or len(t.removesuffix(suffix)) == 1}
-        symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-        ids, arcs, size, longest = self._ids, self._arcs, len(symbols), self._automaton.longest
-        places, path, dead = [0], [""], set()
-        end = min(size, longest)
-        while places[-1] < size:
-            at, before = places[-1], path[-1]
-            while end > at:
-                token = symbols[at:end] if end < size else symbols[at:] + self.word_end
-                if token in ids and end not in dead:
-                    arc = (before, token)
-                    allowed = arcs.get(arc)
-                    if allowed is None:
-                        allowed = arcs[arc] = self._automaton.follows(before, token)
-                    if allowed:
-                        places.append(end)
-                        path.append(token)
-                        end = min(size, end + longest)
-                        break
-                end -= 1
+        path, at, dead = array("I"), 0, set()
+        while at < len(word):
+            for end, token in reversed(self._choices(word, at)):
+                if end not in dead and (not path or self._follows(path[-1], token)):
+                    path.append(token)
+                    at = end
+                    break
             else:
                 dead.add(at)
-                end = places.pop() - 1
-                path.pop()
-        known = self._words[word] = array("I", map(ids.__getitem__, path[1:])).tobytes()
-        return known
+                at -= self._sizes[path.pop()]
+        return path.tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.translate(NEWEST_LOWER)
+        out = []
+        for word in self._find_words(piece):
+            path = self._words.get(word)
+            if path is None:
+                path = self._path(word.encode())
+                if len(word) <= LONGEST_REMEMBERED:
+                    self._words[word] = path
+            out.append(path)
+        return b"".join(out)
 
     def _encode_plain(self, text: str) -> bytes:
+        if self._automaton is None:
+            self._compile()
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         # No word holds white space, so what lies between spaces is looked up whole.
-        pieces, paths = text.lower().replace("\n", " ").split(" "), self._paths
-        for remembered in (paths, self._words, self._arcs):
+        pieces, known = text.lower().replace("\n", " ").split(" "), self._pieces
+        for remembered in (known, self._words, self._arcs):
             if len(remembered) > REMEMBERED_WORDS:
                 remembered.clear()
-        for piece in set(pieces).difference(paths):
-            paths[piece] = b"".join(map(self._path, self._find_words(piece)))
-        return b"".join(map(paths.__getitem__, pieces))
+        new = set(pieces).difference(known)
+        known.update((piece, self._encode_piece(piece)) for piece in new)
+        ids = b"".join(map(known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del known[piece]
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null and empty texts have none."""
