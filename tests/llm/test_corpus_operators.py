@@ -175,21 +175,48 @@ def test_toxic_documents_are_found_without_clean_labels(documents, spark):
 def test_slopes_are_those_of_small_steps():
     tagger = language.ByteTagger(["a", "b"], hidden=3)
     tagger.weights = {k: w.astype(np.float64) for k, w in tagger.weights.items()}
-    data, truth = np.frombuffer(b"abcaabbc", np.uint8).reshape(2, 4), np.array([0, 1])
-    _, slopes = tagger.slopes(data, truth)
-    for name, at in (("out", (1, 0)), ("ahead_state", (2, 4)), ("back_state", (0, 8)), ("ahead_byte", (97, 1)), ("back_byte", (98, 7))):
+    runs, truth = np.frombuffer(b"abcaabbc", np.uint8).reshape(2, 4), np.array([0, 1])
+    labelled = np.array([[True, True, True, False], [False, True, True, True]])
+    _, slopes = tagger.slopes(runs, labelled, truth)
+    for name, at in (("out", (0, 1)), ("ahead_state", (4, 2)), ("back_state", (8, 0)), ("ahead_byte", (97, 1)), ("back_byte", (98, 7))):
         losses = []
         for step in (1e-3, -1e-3):
             tagger.weights[name][at] += step
-            losses.append(tagger.slopes(data, truth)[0])
+            losses.append(tagger.slopes(runs, labelled, truth)[0])
             tagger.weights[name][at] -= step
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(slopes[name][at], rel=0.02, abs=1e-4)
 
 
+@pytest.mark.parametrize("text", ["a", "ab é", "é日本語𝄞 " * 200, "日" * 500, "x" * 1000])
+def test_runs_label_every_byte_once_and_cut_no_character(text):
+    for size in (language.RUN_BYTES, language.TRAINING_RUN_BYTES):
+        runs, labelled = language.runs_of(text.encode(), size)
+        assert "".join(bytes(run[some]).decode() for run, some in zip(runs, labelled)) == text
+        for run, some in zip(runs, labelled):
+            assert bytes(run[run != language.NOTHING]).decode() in text
+            assert some.sum() < len(run) or len(runs) == 1
+
+
+def test_documents_pool_the_labels_of_their_bytes():
+    tagger = language.ByteTagger(["a", "b", "c"])
+    texts = ["short", "é long text " * 20_000, "", "!?"]
+    found = tagger.read([t.encode() for t in texts])
+    for text, (lang, score) in zip(texts[:2], found):
+        sums = tagger.probabilities(*language.runs_of(text.encode())).sum(axis=0, dtype=float)
+        assert lang == tagger.labels[sums.argmax()]
+        assert score == pytest.approx(sums.max() / len(text.encode()), rel=1e-4)
+    assert found[2:] == [("und", 0.0)] * 2
+
+
+def test_languages_of_an_empty_table(documents):
+    none = documents(["a"]).limit(0)
+    assert language.languages(none, language.fit_languages(none)).count() == 0
+
+
 def test_held_out_documents_are_read_in_their_language(documents):
     rows = [(i, " ".join(words(30, i, "abcd é" if i % 2 else "wxyz")), "one" if i % 2 else "two", "s") for i in range(300)]
     docs = documents([*rows, (900, None, "one", "s"), (901, "12 !", None, None), (902, "w" * 5000, None, None)])
-    tagger = language.fit_languages(docs.where("doc_id < 200"), words=3000)
+    tagger = language.fit_languages(docs.where("doc_id < 200"))
     found = {r.doc_id: r for r in language.languages(docs, tagger).collect()}
     assert all(found[i].lang_pred == rows[i][2] and 0.5 < found[i].score <= 1 for i in range(200, 300))
     assert [found[i].lang_pred for i in (900, 901, 902)] == ["und", "und", "two"]
