@@ -38,6 +38,10 @@ FEATURE_BITS = 5
 #: most often; features are the rarer the further they are from it.
 USUAL_ENTROPY = 714
 
+#: Places looked at together, and pairs of filters compared together.
+BLOCK_PLACES = 1 << 21
+BLOCK_PAIRS = 1 << 16
+
 _FINE = 1 << 20
 _NEVER = np.iinfo(np.int64).max
 _COUNTS = np.arange(1, WINDOW + 1)
@@ -63,13 +67,28 @@ def _entropies(data: np.ndarray) -> np.ndarray:
     return (1000 - sums * 1000 // int(most)).astype(np.int64)
 
 
-def _selected(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where the selected features of texts that lie end to end start."""
+def _selected(data: np.ndarray, sizes: np.ndarray, block: int = BLOCK_PLACES) -> np.ndarray:
+    """Where the selected features of texts that lie end to end start.
+
+    Only the features of two neighbourhoods around a place decide on it, so
+    long texts are looked at in blocks.
+    """
+    ends, found = np.cumsum(sizes), []
+    for start in range(0, len(data), block):
+        low, high = max(0, start - 2 * WINDOW), min(len(data), start + block + 3 * WINDOW)
+        near = ends[np.searchsorted(ends, low, side="right") : np.searchsorted(ends, high + WINDOW)]
+        if high - low >= WINDOW:
+            places = low + _selected_at_once(data[low:high], near - low)
+            found.append(places[(places >= start) & (places < start + block)])
+    return np.concatenate(found)
+
+
+def _selected_at_once(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # A window must not run over the end of its text.  So many places in a row are
     # left out there that no neighbourhood has features of two texts.
-    ends = np.cumsum(sizes)
-    usable = np.ones(len(data) + 1, dtype=bool)
-    usable[(ends[:, None] - np.arange(WINDOW - 1)[None, :] - 1).ravel()] = False
+    usable = np.ones(len(data), dtype=bool)
+    over = (ends[:, None] - np.arange(WINDOW - 1)[None, :] - 1).ravel()
+    usable[over[(over >= 0) & (over < len(data))]] = False
     places = np.flatnonzero(usable[: len(data) - WINDOW + 1])
     rarity = np.abs(_entropies(data)[places] - USUAL_ENTROPY)
     keys = np.full(len(data) + WINDOW, _NEVER)
@@ -127,13 +146,21 @@ def likeness(one: str, other: str) -> float:
     if one == other:
         return 1.0
     short, long = sorted((_filters(one), _filters(other)), key=lambda f: len(f[0]))
-    shared = np.bitwise_count(short[1][:, None, :] & long[1][None, :, :]).sum(axis=2, dtype=np.int64)
-    chance = short[2][:, None] * long[2][None, :] / FILTER_BITS
-    most = np.minimum(short[2][:, None], long[2][None, :])
-    best = np.clip((shared - chance) / (most - chance), 0, 1).max(axis=1)
+    rows = max(1, BLOCK_PAIRS // len(long[0]))
+    best = np.concatenate(
+        [_best(short[1][i : i + rows], short[2][i : i + rows], *long[1:]) for i in range(0, len(short[0]), rows)]
+    )
     return float((best * short[0]).sum() / short[0].sum())
 
 
+def _best(filters: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """How much each filter shares with the one of the others that is most like it."""
+    shared = np.bitwise_count(filters[:, None, :] & others[None, :, :]).sum(axis=2, dtype=np.int64)
+    chance = sizes[:, None] * other_sizes[None, :] / FILTER_BITS
+    most = np.minimum(sizes[:, None], other_sizes[None, :])
+    return np.clip((shared - chance) / (most - chance), 0, 1).max(axis=1)
+
+
 def with_fingerprint(docs: DataFrame) -> DataFrame:
     """doc_id and ``fingerprint`` of every whole text.
 
