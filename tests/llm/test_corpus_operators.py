@@ -67,6 +67,13 @@ def test_repeated_words_are_those_of_a_count_of_all_windows(documents):
     assert substrings.without_repeats(documents(texts).limit(0), window).count() == 0
 
 
+def test_equal_rows_hold_the_spans_of_one(documents):
+    text = " ".join(words(60, 3))
+    few, many = (substrings.repeated_windows(documents([(7, text, "en", "a")] * n), 6).collect() for n in (2, 40))
+    assert len(few) == len(many) == 1
+    assert len(few[0].spans) == len(many[0].spans)
+
+
 def test_backward_search_finds_all_repeated_runs():
     made = np.random.default_rng(0)
     for _ in range(100):
