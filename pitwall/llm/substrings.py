@@ -104,8 +104,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return (
         candidates.join(repeats, ["anchor", "content"])
         .groupBy("row", "version")
-        # A set, as rows of equal id and text bring the same spans.
-        .agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), "length")).alias("spans"))
+        .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"), "length")).alias("spans"))
+        # Rows of equal id and text bring the same spans, and each of them gets the result.
+        .withColumn("spans", F.array_distinct("spans"))
     )
 
 
