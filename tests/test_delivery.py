@@ -44,3 +44,8 @@ def test_report_counts_add_up(spark):
     report = late_delivery_report(spark, src).collect()
     assert {r.table_name for r in report} >= {"results", "lap_times"}
     assert all(0 <= r.late_rows <= r.rows for r in report)
+
+
+def test_no_table_is_sent_whole_to_every_task(spark):
+    plan = late_delivery_report(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
