@@ -17,11 +17,15 @@ from pitwall.plans.safety import is_classified
 
 
 def scored_results(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
-    """Results with their season and classification; results with no race or season are dropped."""
+    """Results with their season and classification; results with no race or season are dropped.
+
+    The calendar grows with the results, so both are shuffled by race instead of
+    sending the calendar through Spark's driver to every task.
+    """
     seasons = races.where(F.col("races_year").isNotNull()).select("races_raceId", "races_year")
     statuses = status.select("statusId", "status")
     return (
-        results.join(seasons, F.col("res_raceId") == F.col("races_raceId"), "inner")
+        results.join(seasons.hint("merge"), F.col("res_raceId") == F.col("races_raceId"), "inner")
         .join(statuses, F.col("res_statusId") == F.col("statusId"), "left")
         .withColumn("classified", F.coalesce(is_classified(), F.lit(False)))
     )
@@ -44,7 +48,7 @@ def season_points(results: DataFrame, races: DataFrame, status: DataFrame, entit
         F.coalesce(F.sum("points"), F.lit(0.0)).cast("double").alias("points"),
         F.sum("win").cast("bigint").alias("wins"),
     )
-    return season.join(season_ranks(season), ["season", "points"], "inner").select(
+    return season.join(season_ranks(season).hint("merge"), ["season", "points"], "inner").select(
         alias, "season", "entries", "points", "wins", "season_rank"
     )
 

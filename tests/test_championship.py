@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pitwall.plans import championship
@@ -92,3 +94,13 @@ def test_reconciliation_names_every_kind_of_disagreement(spark, season):
         (11, 3): ("points", None, 0.0),
         (11, 9): ("missing_recomputed", 1.0, None),
     }
+
+
+def shuffled_joins(table):
+    """Whether the calendar and the ranks, which grow with the results, are joined without a broadcast."""
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search(r"SortMergeJoin \[\S*res_raceId", plan) and re.search(r"SortMergeJoin \[\S*season", plan))
+
+
+def test_driver_season_points_broadcast_no_growing_table(season):
+    assert shuffled_joins(championship.driver_season_points(*season))
