@@ -104,3 +104,7 @@ def shuffled_joins(table):
 
 def test_driver_season_points_broadcast_no_growing_table(season):
     assert shuffled_joins(championship.driver_season_points(*season))
+
+
+def test_constructor_season_points_broadcast_no_growing_table(season):
+    assert shuffled_joins(championship.constructor_season_points(*season))
