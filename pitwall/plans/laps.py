@@ -19,7 +19,7 @@ from pitwall.functions.casts import to_int
 from pitwall.functions.timing import lap_ms
 from pitwall.operators.specs import SPECS, spec_projection
 from pitwall.plans.cleaning import cleaned, cleaned_sql
-from pitwall.sources.files import read_source
+from pitwall.sources.files import dealt, read_source
 
 CAR = ["raceId", "driverId"]
 
@@ -248,10 +248,12 @@ def laps_by_race(spark: SparkSession, source_dir: str) -> DataFrame:
 
     For analyses that take one value per lap anyway and then look along a car
     and across a race: they need no further shuffle.  A race's laps are bounded
-    by its distance and field.
+    by its distance and field, and a partition's by the number of partitions,
+    which follows the number of laps.
     """
     raw = read_source(spark, source_dir, "lap_times")
-    return raw.select(*spec_projection(raw, SPECS["lap_times"])).repartition("lapt_raceId")
+    laps = raw.select(*spec_projection(raw, SPECS["lap_times"]))
+    return dealt(laps, "lapt_raceId")
 
 
 def gap_to_leader_from_source(spark: SparkSession, source_dir: str) -> DataFrame:

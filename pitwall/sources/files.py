@@ -54,6 +54,27 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
+#: Most rows that one task should hold in its aggregates, sorts and windows.
+TASK_ROWS = 500_000
+
+
+def partitions_for(rows: int, cores: int = 1) -> int:
+    """Partitions that keep a task's rows few however large the table is, and all ``cores`` busy.
+
+    Partitions that Spark sizes by their compressed bytes can hold many millions
+    of rows of a narrow table.
+    """
+    return max(cores, -(-rows // TASK_ROWS))
+
+
+def dealt(raw: DataFrame, *keys: str) -> DataFrame:
+    """A table read from files, dealt by ``keys`` into partitions of a bounded size.
+
+    The rows are counted before, which reads no more than the files' footers.
+    """
+    return raw.repartition(partitions_for(raw.count(), raw.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def raw_path(lake_root: str, table: str) -> str:
     return f"{lake_root.rstrip('/')}/raw/dbo.{table}.csv"
 

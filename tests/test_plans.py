@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from compare import data_dir
@@ -9,6 +10,7 @@ from compare import data_dir
 from pitwall.operators.specs import SPECS, clean_table
 from pitwall.plans import estimates, laps, pits, refined, safety
 from pitwall.plans.cleaning import cleaned
+from pitwall.sources import files
 from pitwall.sources.files import parquet_sink, read_source, trusted_path
 
 
@@ -63,3 +65,15 @@ def test_quantiles_and_counts_use_mergeable_sketches(spark):
 def test_lap_analyses_shuffle_the_laps_once(spark):
     for query in (laps.gap_to_leader_from_source, laps.lap_time_outliers_from_source):
         assert _plan(query(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == 1
+
+
+def _dealt_by_rows(query, spark, monkeypatch) -> bool:
+    """Whether the laps go to as many partitions as their rows fill, not to a number set by their size on disk."""
+    monkeypatch.setattr(files, "TASK_ROWS", 100)
+    source = data_dir("sf0.001")
+    partitions = -(-read_source(spark, source, "lap_times").count() // 100)
+    return bool(re.search(rf"hashpartitioning\([^)]*, {partitions}\), REPARTITION_BY_NUM", _plan(query(spark, source))))
+
+
+def test_outlier_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
+    assert _dealt_by_rows(laps.lap_time_outliers_from_source, spark, monkeypatch)
