@@ -77,3 +77,7 @@ def _dealt_by_rows(query, spark, monkeypatch) -> bool:
 
 def test_outlier_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
     assert _dealt_by_rows(laps.lap_time_outliers_from_source, spark, monkeypatch)
+
+
+def test_gap_to_leader_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
+    assert _dealt_by_rows(laps.gap_to_leader_from_source, spark, monkeypatch)
