@@ -19,7 +19,7 @@ from pitwall.functions.casts import to_int
 from pitwall.functions.timing import lap_ms
 from pitwall.operators.specs import SPECS, spec_projection
 from pitwall.plans.cleaning import cleaned, cleaned_sql
-from pitwall.sources.files import dealt, read_source
+from pitwall.sources.files import dealt, partitions_for, read_source
 
 CAR = ["raceId", "driverId"]
 
@@ -60,15 +60,29 @@ def circuit_lap_record(laps: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def driver_lap_consistency(laps: DataFrame, pit_stops: DataFrame, min_laps: int = 5) -> DataFrame:
-    """Mean and sample standard deviation of each car's lap times, without lap 1 and pit laps."""
-    pit_laps = pit_stops.select(
-        F.col("pits_raceId").alias("raceId"), F.col("pits_driverId").alias("driverId"), F.col("pits_lap").alias("lap")
-    ).where(F.col("lap").isNotNull())
+def driver_lap_consistency(
+    laps: DataFrame, pit_stops: DataFrame, min_laps: int = 5, partitions: int | None = None
+) -> DataFrame:
+    """Mean and sample standard deviation of each car's lap times, without lap 1 and pit laps.
+
+    Laps and stops are stacked and dealt by car once, into ``partitions`` if
+    given; all that follows looks at one car.
+    """
+    driven = laps.select(
+        F.col("lapt_raceId").alias("raceId"), F.col("lapt_driverId").alias("driverId"), F.col("lapt_lap").alias("lap"),
+        lap_ms("lapt_time").alias("lap_ms"), F.lit(False).alias("stopped"),
+    )
+    # A stop without a race or driver belongs to no lap.
+    stops = pit_stops.where(F.col("pits_raceId").isNotNull() & F.col("pits_driverId").isNotNull()).select(
+        F.col("pits_raceId").alias("raceId"), F.col("pits_driverId").alias("driverId"), F.col("pits_lap").alias("lap"),
+        F.lit(None).cast("bigint").alias("lap_ms"), F.lit(True).alias("stopped"),
+    )
+    stacked = driven.unionByName(stops).where(F.col("lap") > 1)
     used = (
-        lap_table(laps)
-        .where(F.col("lap_ms").isNotNull() & (F.col("lap") > 1))
-        .join(pit_laps, ["raceId", "driverId", "lap"], "left_anti")
+        (stacked.repartition(partitions, *CAR) if partitions else stacked.repartition(*CAR))
+        .groupBy(*CAR, "lap")
+        .agg(F.min("lap_ms").alias("lap_ms"), F.max("stopped").alias("stopped"))
+        .where(F.col("lap_ms").isNotNull() & ~F.col("stopped"))
     )
     return (
         used.groupBy(*CAR)
@@ -230,7 +244,10 @@ def circuit_lap_record_from_source(spark: SparkSession, source_dir: str) -> Data
 
 def driver_lap_consistency_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lap-time consistency per car and race."""
-    return driver_lap_consistency(cleaned(spark, source_dir, "lap_times"), cleaned(spark, source_dir, "pit_stops"))
+    raw = read_source(spark, source_dir, "lap_times")
+    laps = raw.select(*spec_projection(raw, SPECS["lap_times"]))
+    partitions = partitions_for(raw.count(), spark.sparkContext.defaultParallelism)
+    return driver_lap_consistency(laps, cleaned(spark, source_dir, "pit_stops"), partitions=partitions)
 
 
 def laps_led_from_source(spark: SparkSession, source_dir: str) -> DataFrame:

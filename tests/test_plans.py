@@ -81,3 +81,7 @@ def test_outlier_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
 
 def test_gap_to_leader_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
     assert _dealt_by_rows(laps.gap_to_leader_from_source, spark, monkeypatch)
+
+
+def test_race_time_check_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
+    assert _dealt_by_rows(laps.race_time_check_from_source, spark, monkeypatch)
