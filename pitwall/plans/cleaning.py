@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators.specs import SPECS, TableSpec, clean_table, cleaning_sql
+from pitwall.operators.specs import SPECS, TableSpec, clean_table, cleaning_sql, spec_projection
 from pitwall.session import new_run_folder
-from pitwall.sources.files import parquet_scan, parquet_sink, read_source, trusted_path
+from pitwall.sources.files import dealt, parquet_scan, parquet_sink, read_source, trusted_path
 
 
 def cleaned(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -53,8 +53,12 @@ def clean_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_lap_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lap times, the largest table: cast ids and positions, keep time text, dedupe."""
-    return clean_source_table(spark, source_dir, "lap_times")
+    """Lap times, the largest table: cast ids and positions, keep time text, dedupe within each lap."""
+    raw, spec = read_source(spark, source_dir, "lap_times"), SPECS["lap_times"]
+    path = trusted_path(new_run_folder(spark, "lake"), spec.table)
+    laps = dealt(raw.select(*spec_projection(raw, spec)), "lapt_raceId", "lapt_driverId", "lapt_lap")
+    parquet_sink(laps.distinct(), path)
+    return parquet_scan(spark, path)
 
 
 def clean_pit_stops(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pitwall.operators.joins import left_join_chain, left_join_lookup
 from pitwall.operators.specs import RESULTS, SPECS
 from pitwall.plans.cleaning import cleaned, cleaned_sql
 from pitwall.session import new_run_folder
-from pitwall.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink, read_source, sql_over_views
+from pitwall.sources.files import csv_scan, csv_sink, dealt, parquet_scan, parquet_sink, read_source, sql_over_views
 
 # Asked in SQL over session views of the trusted tables.
 CRASHES_BY_CIRCUIT_SEASON = """
@@ -121,8 +121,8 @@ def results_with_race_and_circuit(spark: SparkSession, source_dir: str) -> DataF
 
 
 def distinct_lap_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw lap rows with exact repeats collapsed."""
-    return ops.distinct_rows(read_source(spark, source_dir, "lap_times"))
+    """The raw lap rows with exact repeats collapsed, compared within their lap."""
+    return ops.distinct_rows(dealt(read_source(spark, source_dir, "lap_times"), "raceId", "driverId", "lap"))
 
 
 # Reference SQL (DuckDB dialect) over the source tables.
