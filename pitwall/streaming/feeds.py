@@ -5,10 +5,11 @@ new file once.  Every job keeps its progress and state in a checkpoint folder,
 so a stopped job restarts where it left off:
 
 * ``lap_ingest`` cleans lap rows and appends each distinct row once to the
-  trusted lap table.  Deduplication keeps every row seen in the state store
-  (no watermark), so a repeat is dropped however late it arrives and no row is
-  dropped for lateness; the file sink commits each micro-batch exactly once.
-  On a cluster, configure the RocksDB state store provider for this state.
+  trusted lap table.  A micro-batch is compared with the rows that the table
+  already holds of its races, so a repeat is dropped however late it arrives
+  and no row is dropped for lateness.  The table is the only memory of what has
+  been seen: a micro-batch that runs again after a stop finds its own rows there
+  and adds the missing ones.
 * ``race_positions`` keeps, per car and race, the latest completed lap and the
   position on it, as a running aggregate.
 * ``circuit_crash_counts`` deduplicates result rows, joins them to static race,
@@ -26,12 +27,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.specs import LAP_TIMES, RESULTS, spec_projection
 from pitwall.plans.safety import CRASH_STATUSES, is_in
+from pitwall.sources.files import partitions_for
 from pitwall.sources.versions import VersionedTables, next_version, remove_own
 
 
@@ -93,16 +96,36 @@ def published(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return tables.read(ledger, name, schema)
 
 
+def append_new_laps(laps: DataFrame, table_path: str) -> None:
+    """Append the distinct cleaned laps that the table does not hold yet.
+
+    Rows are stored by race, so that only the parts of the table with the races
+    of the batch are read.
+    """
+    spark, race = laps.sparkSession, F.col("lapt_raceId")
+    seen = laps.agg(F.count("*").alias("rows"), F.min(race).alias("first"), F.max(race).alias("last")).first()
+    new = laps.repartition(partitions_for(seen["rows"]), race).distinct()
+    try:
+        held = spark.read.schema(laps.schema).parquet(table_path)
+    except AnalysisException:
+        held = None  # the first batch
+    if held is not None:
+        held = held.where(race.isNull() | race.between(seen["first"], seen["last"])).alias("held")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}")) for c in laps.columns]
+        new = new.alias("new").join(held.hint("merge"), same, "left_anti")
+    new.sortWithinPartitions("lapt_raceId").write.mode("append").parquet(table_path)
+
+
 def lap_ingest(laps: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Clean lap rows from a stream and append each distinct row once to ``table_path``."""
-    cleaned = laps.select(*spec_projection(laps, LAP_TIMES)).dropDuplicates()
+    cleaned = laps.select(*spec_projection(laps, LAP_TIMES))
     writer = (
-        cleaned.writeStream.format("parquet")
-        .outputMode("append")
+        cleaned.writeStream.outputMode("append")
+        .foreachBatch(lambda batch, _: append_new_laps(batch, table_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(table_path)
+    return writer.start()
 
 
 def race_positions(laps: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -101,3 +101,12 @@ def test_readers_find_a_whole_table_during_a_micro_batch(spark, tmp_path, monkey
     # Another checkpoint starts the table anew.
     feeds._publish(path, "other", feeds.POSITIONS, ["raceId", "driverId"])(rows((3, 3, 1, 1)), 0)
     assert read() == [(3, 3, 1, 1)]
+
+
+def test_lap_ingest_keeps_no_state_beside_the_table(spark):
+    schema, parts = _split(spark, "lap_times", 8)
+    feed, run = tempfile.mkdtemp(prefix="pitwall-feed-"), tempfile.mkdtemp(prefix="pitwall-run-")
+    parts[0].write.parquet(f"{feed}/b0")
+    query = lap_ingest(read_feed(spark, feed, "*.parquet", schema), f"{run}/laps", f"{run}/_ck")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
