@@ -8,7 +8,7 @@ import tempfile
 from compare import data_dir
 
 from pitwall.operators.specs import SPECS, clean_table
-from pitwall.plans import estimates, laps, pits, refined, safety
+from pitwall.plans import estimates, laps, pits, race_logs, refined, safety, steps
 from pitwall.plans.cleaning import cleaned
 from pitwall.sources import files
 from pitwall.sources.files import parquet_sink, read_source, trusted_path
@@ -85,3 +85,18 @@ def test_gap_to_leader_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
 
 def test_race_time_check_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
     assert _dealt_by_rows(laps.race_time_check_from_source, spark, monkeypatch)
+
+
+def test_lap_consistency_tasks_hold_a_bounded_number_of_laps(spark):
+    plan = _plan(laps.driver_lap_consistency_from_source(spark, data_dir("sf0.001")))
+    # The laps are dealt by car before anything is gathered from them.
+    assert re.search(r"hashpartitioning\(raceId#\d+, driverId#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_distinct_laps_are_dealt_before_they_are_compared(spark, monkeypatch):
+    assert _dealt_by_rows(steps.distinct_lap_rows, spark, monkeypatch)
+
+
+def test_car_logs_deal_the_laps_once(spark):
+    plan = _plan(race_logs.race_car_logs_from_source(spark, data_dir("sf0.001")))
+    assert len(re.findall("REPARTITION_BY_NUM", plan)) == 1 and "hashpartitioning(lapt_raceId" not in plan
