@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.timing import duration_ms, lap_ms
+from pitwall.operators.specs import SPECS, spec_projection
 from pitwall.plans.cleaning import cleaned
+from pitwall.sources.files import partitions_for, read_source
 
 CAR = ["raceId", "driverId"]
 LAP_LOG = "array<struct<lap:int,position:int,lap_ms:bigint,pit_ms:bigint>>"
@@ -16,11 +18,12 @@ def _known_cars(df: DataFrame) -> DataFrame:
     return df.where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
 
 
-def lap_logs(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def lap_logs(laps: DataFrame, pit_stops: DataFrame, partitions: int | None = None) -> DataFrame:
     """raceId, driverId and ``laps``: position, lap time and pit time of every lap, in order.
 
-    Laps and stops are stacked and reduced to one row per lap, then to one
-    list per car, which no more than the car's own laps can fill.
+    Laps and stops are stacked and dealt by car once, into ``partitions`` if
+    given.  They are then reduced to one row per lap, and to one list per car,
+    which no more than the car's own laps can fill.  Repeated laps change nothing.
     """
     driven = laps.select(
         F.col("lapt_raceId").alias("raceId"),
@@ -45,8 +48,9 @@ def lap_logs(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
             F.when(F.col("stop").isNotNull(), F.col("shortest")).alias("pit_ms"),
         )
     )
+    stacked = _known_cars(driven.unionByName(stopped))
     per_lap = (
-        _known_cars(driven.unionByName(stopped))
+        (stacked.repartition(partitions, *CAR) if partitions else stacked.repartition(*CAR))
         .groupBy(*CAR, "lap")
         .agg(F.min("position").alias("position"), F.min("lap_ms").alias("lap_ms"), F.sum("pit_ms").alias("pit_ms"))
     )
@@ -54,7 +58,9 @@ def lap_logs(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     return per_lap.groupBy(*CAR).agg(F.array_sort(F.collect_list(log)).alias("laps"))
 
 
-def race_car_logs(results: DataFrame, status: DataFrame, laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def race_car_logs(
+    results: DataFrame, status: DataFrame, laps: DataFrame, pit_stops: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """One record for every car found in the results, laps or stops of a race.
 
     A car without laps or statuses has an empty list there, never NULL.
@@ -70,7 +76,7 @@ def race_car_logs(results: DataFrame, status: DataFrame, laps: DataFrame, pit_st
             F.array_sort(F.collect_set("status")).alias("statuses"),
         )
     )
-    return outcomes.join(lap_logs(laps, pit_stops), CAR, "full").select(
+    return outcomes.join(lap_logs(laps, pit_stops, partitions), CAR, "full").select(
         *CAR, "grid", "finish",
         F.coalesce("statuses", F.array().cast("array<string>")).alias("statuses"),
         F.coalesce("laps", F.array().cast(LAP_LOG)).alias("laps"),
@@ -79,4 +85,8 @@ def race_car_logs(results: DataFrame, status: DataFrame, laps: DataFrame, pit_st
 
 def race_car_logs_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nested race records of all cars."""
-    return race_car_logs(*(cleaned(spark, source_dir, t) for t in ("results", "status", "lap_times", "pit_stops")))
+    results, status, pit_stops = (cleaned(spark, source_dir, t) for t in ("results", "status", "pit_stops"))
+    raw = read_source(spark, source_dir, "lap_times")
+    laps = raw.select(*spec_projection(raw, SPECS["lap_times"]))
+    partitions = partitions_for(raw.count(), spark.sparkContext.defaultParallelism)
+    return race_car_logs(results, status, laps, pit_stops, partitions)
