@@ -146,14 +146,19 @@ def gap_to_leader(laps: DataFrame) -> DataFrame:
 
 
 def race_time_check(results: DataFrame, laps: DataFrame) -> DataFrame:
-    """Published race times that differ from the sum of the car's lap times by more than 1 ms a lap."""
+    """Published race times that differ from the sum of the car's lap times by more than 1 ms a lap.
+
+    Results grow with the laps, so they are merged with them instead of going to
+    every task.  They meet by car, which the running times are dealt by already;
+    the lap is compared as a range, as an equality would deal all laps again.
+    """
     cum = cumulative_times(laps).where(F.col("cum_ms").isNotNull())
     timed = results.where(F.col("res_milliseconds").isNotNull() & F.col("res_laps").isNotNull())
-    joined = timed.join(
+    joined = timed.hint("merge").join(
         cum,
         (F.col("res_raceId") == F.col("raceId"))
         & (F.col("res_driverId") == F.col("driverId"))
-        & (F.col("res_laps") == F.col("lap")),
+        & F.col("lap").between(F.col("res_laps"), F.col("res_laps")),
         "inner",
     )
     diff = F.col("res_milliseconds").cast("bigint") - F.col("cum_ms")
@@ -279,8 +284,19 @@ def gap_to_leader_from_source(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def race_time_check_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Published race times against summed lap times."""
-    return race_time_check(cleaned(spark, source_dir, "results"), laps_by_race(spark, source_dir))
+    """Published race times against summed lap times.
+
+    Both are dealt by car once, into partitions whose number follows the laps;
+    repeated results make no further rows.
+    """
+    raw_laps, raw_results = (read_source(spark, source_dir, table) for table in ("lap_times", "results"))
+    partitions = partitions_for(raw_laps.count(), spark.sparkContext.defaultParallelism)
+    laps = raw_laps.select(*spec_projection(raw_laps, SPECS["lap_times"]))
+    results = raw_results.select(*spec_projection(raw_results, SPECS["results"]))
+    return race_time_check(
+        results.repartition(partitions, "res_raceId", "res_driverId"),
+        laps.repartition(partitions, "lapt_raceId", "lapt_driverId"),
+    )
 
 
 def lap_time_mismatches_from_source(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -128,3 +128,22 @@ def test_approx_quantiles_rank_error_within_one_percent(spark):
             below = sum(1 for x in vs if x < v)
             upto = sum(1 for x in vs if x <= v)
             assert below <= q * n + 0.01 * n and upto >= q * n - 0.01 * n
+
+
+def test_race_time_check_compares_each_result_with_its_own_laps(spark, tmp_path):
+    # Made-up laps and results for the test: one lap of driver 3 is missing, and one result comes twice.
+    driven = {1: {1: 90000, 2: 91000, 3: 92000}, 2: {1: 90000, 2: 90000}, 3: {1: 90000, 3: 90000}}
+    rows = [(7, d, str(lap), "1", _t(ms), str(ms)) for d, by_lap in driven.items() for lap, ms in by_lap.items()]
+    names = "raceId long, driverId long, lap string, position string, time string, milliseconds string"
+    spark.createDataFrame(rows, names).write.parquet(f"{tmp_path}/lap_times.parquet")
+    published = [(1, 1, 3, 273010), (1, 1, 3, 273010), (2, 2, 2, 180001), (3, 3, 3, 500000), (4, 1, 2, 100), (5, 1, 4, 1)]
+    texts = ["number", "grid", "position", "positionText", "positionOrder", "points", "time", "fastestLap", "rank",
+             "fastestLapTime", "fastestLapSpeed"]
+    results = spark.createDataFrame(
+        [(i, 7, d, 1, 1, str(n), str(ms), *["1"] * len(texts)) for i, d, n, ms in published],
+        "resultId long, raceId long, driverId long, constructorId long, statusId long, laps string, "
+        "milliseconds string, " + ", ".join(f"{c} string" for c in texts),
+    )
+    results.write.parquet(f"{tmp_path}/results.parquet")
+    got = sorted(tuple(r) for r in laps.race_time_check_from_source(spark, str(tmp_path)).collect())
+    assert got == [(1, 7, 1, 273010, 273000, 10), (4, 7, 1, 100, 181000, -180900)]

@@ -100,3 +100,9 @@ def test_distinct_laps_are_dealt_before_they_are_compared(spark, monkeypatch):
 def test_car_logs_deal_the_laps_once(spark):
     plan = _plan(race_logs.race_car_logs_from_source(spark, data_dir("sf0.001")))
     assert len(re.findall("REPARTITION_BY_NUM", plan)) == 1 and "hashpartitioning(lapt_raceId" not in plan
+
+
+def test_race_time_check_sends_results_only_to_their_laps(spark):
+    plan = _plan(laps.race_time_check_from_source(spark, data_dir("sf0.001")))
+    # Laps and results are shuffled once each, and neither goes to every task.
+    assert "BroadcastExchange" not in plan and plan.count("Exchange hashpartitioning") == 2
