@@ -123,8 +123,21 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
 
 
 def cumulative_times(laps: DataFrame) -> DataFrame:
-    """Running race time after every lap; NULL once any earlier lap is missing or untimed."""
-    per_lap = lap_table(laps).where(F.col("lap") >= 1)
+    """Running race time after every lap; NULL once any earlier lap is missing or untimed.
+
+    A lap's smallest time comes first in the order that the running times need
+    anyway, so the laps are sorted once and not kept in a hash table as well.
+    """
+    in_lap = Window.partitionBy(*CAR, "lap").orderBy(F.col("lap_ms").asc_nulls_last())
+    per_lap = (
+        laps.select(
+            F.col("lapt_raceId").alias("raceId"), F.col("lapt_driverId").alias("driverId"),
+            F.col("lapt_lap").alias("lap"), lap_ms("lapt_time").alias("lap_ms"),
+        )
+        .where(F.col("lap") >= 1)
+        .withColumn("nth", F.row_number().over(in_lap))
+        .where(F.col("nth") == 1)
+    )
     to_lap = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timed = F.count("lap_ms").over(to_lap)
     return per_lap.select(

@@ -54,17 +54,25 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
-#: Most rows that one task should hold in its aggregates, sorts and windows.
-TASK_ROWS = 500_000
+#: Rows that one task should hold in its aggregates, sorts and windows, and the most that it may.
+TASK_ROWS, MOST_TASK_ROWS = 500_000, 4_000_000
+
+#: For more partitions than these (Spark's default), a task that deals rows out first
+#: gathers and sorts all rows of its file split in memory.
+UNSORTED_PARTITIONS = 200
 
 
 def partitions_for(rows: int, cores: int = 1) -> int:
     """Partitions that keep a task's rows few however large the table is, and all ``cores`` busy.
 
     Partitions that Spark sizes by their compressed bytes can hold many millions
-    of rows of a narrow table.
+    of rows of a narrow table.  Large tables get somewhat larger partitions as
+    long as that spares the tasks that read them from sorting.
     """
-    return max(cores, -(-rows // TASK_ROWS))
+    partitions = -(-rows // TASK_ROWS)
+    if partitions > UNSORTED_PARTITIONS:
+        partitions = max(UNSORTED_PARTITIONS, -(-rows // MOST_TASK_ROWS))
+    return max(cores, partitions)
 
 
 def dealt(raw: DataFrame, *keys: str) -> DataFrame:

@@ -38,6 +38,13 @@ def test_gap_to_leader_stops_at_missing_lap(spark, lap_rows):
     assert got[(1, 7)] == (sum([90000, 91000, 90500, 90800, 150000, 90700, 90600]), 0)
 
 
+def test_gap_to_leader_takes_the_smallest_time_of_a_repeated_lap(spark):
+    # Made-up laps for the test: lap 1 comes untimed, slow and fast, lap 2 twice alike.
+    rows = [(1, 1, 1, 1, time) for time in (None, _t(95000), _t(90000))] + [(1, 1, 2, 1, _t(91000))] * 2
+    got = [tuple(r) for r in laps.gap_to_leader(_laps(spark, rows)).orderBy("lap").collect()]
+    assert got == [(1, 1, 1, 90000, 0), (1, 1, 2, 181000, 0)]
+
+
 def test_outliers_use_lower_median_and_mad(spark, lap_rows):
     got = [(r.driverId, r.lap, r.lap_ms, r.med_ms) for r in laps.lap_time_outliers(_laps(spark, lap_rows)).collect()]
     a = sorted([90000, 91000, 90500, 90800, 150000, 90700, 90600])

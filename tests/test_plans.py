@@ -83,6 +83,18 @@ def test_gap_to_leader_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
     assert _dealt_by_rows(laps.gap_to_leader_from_source, spark, monkeypatch)
 
 
+def test_gap_to_leader_sorts_the_laps_once_by_car_and_once_by_lap(spark):
+    plan = _plan(laps.gap_to_leader_from_source(spark, data_dir("sf0.001")))
+    assert plan.count("Sort [") == 2 and "HashAggregate" not in plan
+
+
+def test_large_tables_are_dealt_without_sorting_whole_file_splits():
+    assert files.partitions_for(1_200_000, cores=12) == 12
+    assert files.partitions_for(120_000_000) == files.partitions_for(720_000_000) == files.UNSORTED_PARTITIONS
+    # A task's rows stay bounded however large the table is.
+    assert files.partitions_for(10**11) * files.MOST_TASK_ROWS >= 10**11
+
+
 def test_race_time_check_tasks_hold_a_bounded_number_of_laps(spark, monkeypatch):
     assert _dealt_by_rows(laps.race_time_check_from_source, spark, monkeypatch)
 
